@@ -74,18 +74,22 @@ def lonlat_to_ft(lon: Column, lat: Column) -> tuple[Column, Column]:
 def ft_to_lonlat(x_ft: Column, y_ft: Column, iterations: int = 8) -> tuple[Column, Column]:
     """Inverse of :func:`lonlat_to_ft`: EPSG:2263 feet to WGS84 (lon, lat) degrees.
 
-    Latitude comes from the usual fixed-point iteration on the conformal latitude, unrolled
-    into a fixed number of column expressions (8 steps converge far below 1e-12 degrees here).
+    Latitude comes from the usual fixed-point iteration on the conformal latitude, run as a
+    higher-order ``aggregate`` so the expression stays linear in the number of steps (8 steps
+    converge far below 1e-12 degrees here).
     """
     dx = x_ft * F.lit(US_FOOT_M) - F.lit(FALSE_EASTING_M)
     dy = F.lit(_R0) - (y_ft * F.lit(US_FOOT_M) - F.lit(FALSE_NORTHING_M))
     r = F.sqrt(dx * dx + dy * dy)
     theta = F.atan2(dx, dy)
     t = F.pow(r / F.lit(GRS80_A * _F), F.lit(1.0 / _N))
-    phi = F.lit(math.pi / 2) - 2 * F.atan(t)
-    for _ in range(iterations):
+    phi0 = F.lit(math.pi / 2) - 2 * F.atan(t)
+
+    def step(phi, _):
         es = F.lit(_E) * F.sin(phi)
-        phi = F.lit(math.pi / 2) - 2 * F.atan(t * F.pow((F.lit(1.0) - es) / (F.lit(1.0) + es), F.lit(_E / 2)))
+        return F.lit(math.pi / 2) - 2 * F.atan(t * F.pow((F.lit(1.0) - es) / (F.lit(1.0) + es), F.lit(_E / 2)))
+
+    phi = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), phi0, step)
     lon = theta / F.lit(_N) + F.lit(math.radians(LON_0))
     return F.degrees(lon), F.degrees(phi)
 
