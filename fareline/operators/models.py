@@ -156,3 +156,93 @@ def class_report(pred: DataFrame, keys: list[str], label: str = "label", predict
     )
     return c.select(*keys, F.explode(rows).alias("r")).select(
         *keys, "r.row_kind", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("bigint").alias("support"))
+
+
+def pattern_counts(rows: DataFrame, label: str, binary: list[str], categorical: list[str]) -> DataFrame:
+    """Rows collapsed to (feature values, label) with their count in ``_w``.
+
+    Binary and categorical inputs take few values, so the result has at most the product of their
+    vocabulary sizes times two rows however many trips go in; the aggregation combines map-side.
+    """
+    cats = [F.coalesce(F.col(c).cast("string"), F.lit("Unknown")).alias(c) for c in categorical]
+    return rows.groupBy(F.col(label).cast("double").alias("_label"), *[F.col(b).cast("double").alias(b) for b in binary],
+                        *cats).agg(F.count(F.lit(1)).cast("double").alias("_w"))
+
+
+def _newton_terms(w):
+    """mapInPandas function: per partition, the weighted logistic loss, gradient and Hessian at ``w``."""
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        k = len(w)
+        obj, grad, hess = 0.0, np.zeros(k), np.zeros((k, k))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["_x"].to_numpy())
+            y, wt = pdf["_label"].to_numpy(), pdf["_w"].to_numpy()
+            eta = x @ w
+            prob = 1.0 / (1.0 + np.exp(-eta))
+            obj += float(np.sum(wt * (np.logaddexp(0.0, eta) - y * eta)))
+            grad += x.T @ (wt * (prob - y))
+            hess += (x * (wt * prob * (1.0 - prob))[:, None]).T @ x
+        yield pd.DataFrame({"obj": [obj], "grad": [grad.tolist()], "hess": [hess.ravel().tolist()]})
+
+    return run
+
+
+def penalised_logistic(rows: DataFrame, label: str, binary: list[str], categorical: list[str],
+                       max_steps: int = 100, tol: float = 1e-10) -> DataFrame | None:
+    """Logistic regression minimising 0.5*|w|^2 + the summed logistic loss, intercept penalised alike.
+
+    Features are the ``binary`` columns as they are and one 0/1 indicator per observed value of each
+    ``categorical`` column (none dropped), named ``<column>_<value>``; the intercept is an all-ones
+    feature. The objective is strictly convex, so its minimiser is unique.
+
+    The fit runs on the pattern counts of :func:`pattern_counts` (the only pass over the trips), with
+    the counts as weights, which gives the row-level objective exactly. Each damped Newton step is
+    one pass over that small table: every partition returns its loss, gradient and Hessian, which
+    the driver adds up (as a tree aggregate would) before solving the (features x features) system.
+    Returns ``(feature, coefficient)`` rows without the intercept, or ``None`` when the label takes
+    fewer than two values.
+    """
+    import numpy as np
+
+    patterns = pattern_counts(rows, label, binary, categorical).persist()
+    try:
+        if patterns.select("_label").distinct().count() < 2:
+            return None
+        vocab = {c: sorted(r[c] for r in patterns.select(c).distinct().collect()) for c in categorical}
+        names = list(binary) + [f"{c}_{v}" for c in categorical for v in vocab[c]]
+        feats = [F.col(b) for b in binary] + [
+            (F.col(c) == F.lit(v)).cast("double") for c in categorical for v in vocab[c]] + [F.lit(1.0)]
+        x = patterns.select("_label", "_w", F.array(*feats).alias("_x")).persist()
+        k = len(feats)
+
+        def evaluate(w):
+            parts = x.mapInPandas(_newton_terms(w), "obj double, grad array<double>, hess array<double>").collect()
+            obj = sum(p["obj"] for p in parts) + 0.5 * float(w @ w)
+            grad = np.sum([p["grad"] for p in parts], axis=0) + w
+            hess = np.sum([p["hess"] for p in parts], axis=0).reshape(k, k) + np.eye(k)
+            return obj, grad, hess
+
+        w = np.zeros(k)
+        obj, grad, hess = evaluate(w)
+        for _ in range(max_steps):
+            step = np.linalg.solve(hess, grad)
+            scale = 1.0
+            while True:
+                cand = w - scale * step
+                c_obj, c_grad, c_hess = evaluate(cand)
+                if c_obj <= obj + 1e-12 * abs(obj) or scale < 1e-6:
+                    break
+                scale /= 2
+            w, obj, grad, hess = cand, c_obj, c_grad, c_hess
+            if np.max(np.abs(scale * step)) < tol:
+                break
+        x.unpersist()
+    finally:
+        patterns.unpersist()
+    return rows.sparkSession.createDataFrame([(n, float(v)) for n, v in zip(names, w[:len(names)])],
+                                             "feature string, coefficient double")
