@@ -1,6 +1,7 @@
 """Readers for the raw feeds and writers for job outputs."""
 
 from fareline.sources.feeds import (
+    FEED_SCHEMAS,
     FEEDS,
     SERVICES,
     TRIP_COLUMNS,

@@ -60,6 +60,30 @@ TRIP_COLUMNS = [
 ]
 
 
+# Raw column layout of each trip feed, used to read arriving files as a stream (a file stream
+# needs its schema up front; inferring it from whatever files happen to be there is not stable).
+FEED_SCHEMAS = {
+    "yellow": (
+        "trip_id BIGINT, VendorID INT, tpep_pickup_datetime TIMESTAMP_NTZ, tpep_dropoff_datetime TIMESTAMP_NTZ, "
+        "passenger_count DOUBLE, trip_distance DOUBLE, RatecodeID DOUBLE, store_and_fwd_flag STRING, "
+        "PULocationID INT, DOLocationID INT, payment_type BIGINT, fare_amount DOUBLE, extra DOUBLE, mta_tax DOUBLE, "
+        "tip_amount DOUBLE, tolls_amount DOUBLE, improvement_surcharge DOUBLE, total_amount DOUBLE, "
+        "congestion_surcharge DOUBLE, Airport_fee DOUBLE"
+    ),
+    "green": (
+        "trip_id BIGINT, VendorID INT, lpep_pickup_datetime TIMESTAMP_NTZ, lpep_dropoff_datetime TIMESTAMP_NTZ, "
+        "store_and_fwd_flag STRING, RatecodeID DOUBLE, PULocationID INT, DOLocationID INT, passenger_count DOUBLE, "
+        "trip_distance DOUBLE, fare_amount DOUBLE, extra DOUBLE, mta_tax DOUBLE, tip_amount DOUBLE, "
+        "tolls_amount DOUBLE, ehail_fee DOUBLE, improvement_surcharge DOUBLE, total_amount DOUBLE, "
+        "payment_type DOUBLE, trip_type DOUBLE, congestion_surcharge DOUBLE"
+    ),
+    "fhv": (
+        "trip_id BIGINT, dispatching_base_num STRING, pickup_datetime TIMESTAMP_NTZ, dropOff_datetime TIMESTAMP_NTZ, "
+        "PUlocationID INT, DOlocationID INT, SR_Flag INT, Affiliated_base_number STRING"
+    ),
+}
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of a feed table stored as ``<data_dir>/<table>.parquet``."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
