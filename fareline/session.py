@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,7 +34,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, checkpoin
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Jobs that store intermediate tables, models or stream checkpoints write below it.
+    Jobs that store intermediate tables, models or stream checkpoints write below it. A session
+    on a local master without the setting gets a fresh folder of its own machine.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if folder:
@@ -42,6 +44,10 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         spark.sparkContext.setCheckpointDir(folder)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a fresh folder on it is shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir is not set: name a folder shared by all executors")
 
 
