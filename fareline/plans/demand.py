@@ -41,6 +41,22 @@ def demand_by_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.date_hour_demand(cleaned(spark, data_dir)).select("service", "trip_date", "trip_hour", "trips")
 
 
+def zone_pair_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per service and (pickup zone, dropoff zone) pair, with the pair's typical duration and distance.
+
+    avg_duration_min averages trips lasting more than 0 and less than 180 minutes; avg_distance averages
+    positive distances (NULL for the for-hire feed, which has none). A hot pair costs one partial row per
+    task: the counts combine map-side before the shuffle.
+    """
+    trips = demand.with_trip_metrics(cleaned(spark, data_dir))
+    dur, dist = F.col("duration_min"), F.col("trip_distance")
+    return trips.groupBy("service", "pu_id", "do_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(F.when((dur > 0) & (dur < 180), dur)).alias("avg_duration_min"),
+        F.avg(F.when(dist > 0, dist)).alias("avg_distance"),
+    )
+
+
 def weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per service, weekday and hour."""
     return demand.weekday_hour_matrix(cleaned(spark, data_dir)).select("service", "weekday", "hour", "trips")
@@ -103,6 +119,12 @@ UNION ALL SELECT service, 'quietest', trip_date, trips FROM r WHERE rq = 1"""
 DEMAND_BY_DATE_HOUR_SQL = f"""WITH {CLEAN_TRIPS_CTE}
 SELECT service, trip_date, hour AS trip_hour, count(*) AS trips FROM trip_metrics GROUP BY ALL"""
 
+ZONE_PAIR_DEMAND_SQL = f"""WITH {CLEAN_TRIPS_CTE}
+SELECT service, pu_id, do_id, count(*) AS trips,
+       avg(CASE WHEN duration_min > 0 AND duration_min < 180 THEN duration_min END) AS avg_duration_min,
+       avg(CASE WHEN trip_distance > 0 THEN trip_distance END) AS avg_distance
+FROM trip_metrics GROUP BY ALL"""
+
 WEEKDAY_HOUR_MATRIX_SQL = f"""WITH {CLEAN_TRIPS_CTE}
 SELECT service, weekday, hour, count(*) AS trips FROM trip_metrics GROUP BY ALL"""
 

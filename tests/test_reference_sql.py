@@ -26,3 +26,12 @@ def test_job_matches_reference_sql(spark, sf_dir, duck, job, sql):
     actual = job(spark, sf_dir).toPandas()
     expected = duck.sql(sql).df()
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("job, sql", _pairs())
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    from tests.conftest import duck_connection
+
+    actual = job(spark, odd_dir).toPandas()
+    expected = duck_connection(odd_dir).sql(sql).df()
+    assert_same_rows(actual, expected)
