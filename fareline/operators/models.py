@@ -147,12 +147,16 @@ def class_report(pred: DataFrame, keys: list[str], label: str = "label", predict
     def wavg(a, b):
         return ratio(a * s0 + b * s1, n)
 
+    def row(kind, precision, recall, f1_score, support):
+        return F.struct(F.lit(kind).alias("row_kind"), precision.alias("precision"), recall.alias("recall"),
+                        f1_score.alias("f1"), support.cast("bigint").alias("support"))
+
     rows = F.array(
-        F.struct(F.lit("0").alias("row_kind"), p0.alias("precision"), r0.alias("recall"), f1(p0, r0).alias("f1"), s0.alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1(p1, r1), s1),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f1(p0, r0) + f1(p1, r1)) / 2, n),
-        F.struct(F.lit("weighted avg"), wavg(p0, p1), wavg(r0, r1), wavg(f1(p0, r0), f1(p1, r1)), n),
-        F.struct(F.lit("accuracy"), acc, acc, acc, n),
+        row("0", p0, r0, f1(p0, r0), s0),
+        row("1", p1, r1, f1(p1, r1), s1),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f1(p0, r0) + f1(p1, r1)) / 2, n),
+        row("weighted avg", wavg(p0, p1), wavg(r0, r1), wavg(f1(p0, r0), f1(p1, r1)), n),
+        row("accuracy", acc, acc, acc, n),
     )
     return c.select(*keys, F.explode(rows).alias("r")).select(
         *keys, "r.row_kind", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("bigint").alias("support"))
