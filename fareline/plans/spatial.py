@@ -174,7 +174,7 @@ def poi_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     pois = poi_fusion_pickup(spark, data_dir).dropDuplicates(["osm_id"]).select(
         "category", "osm_id", "name", "fclass", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     ranked = positions_within(pois, ["category"], [F.col("name").asc_nulls_last(), F.col("osm_id").asc()])
-    return ranked.select("category", "ord", "osm_id", "name", "fclass", "lat", "lon")
+    return ranked.select("category", F.col("ord").cast("int").alias("ord"), "osm_id", "name", "fclass", "lat", "lon")
 
 
 def nearest_poi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +220,7 @@ def poi_class_listing(spark: SparkSession, data_dir: str, out_path: str | None =
 
     classes = read_pois(spark, data_dir).select("fclass").where(F.col("fclass").isNotNull()).distinct()
     sinks.write_lines(classes.orderBy("fclass"), "fclass", out_path or new_folder(spark, "poi_classes"))
-    return positions_within(classes, [], [F.col("fclass").asc()]).select("ord", "fclass")
+    return positions_within(classes, [], [F.col("fclass").asc()]).select(F.col("ord").cast("int").alias("ord"), "fclass")
 
 
 POI_CATEGORISED_SQL = """SELECT p.osm_id, p.fclass, c.category, p.name, p.longitude, p.latitude
