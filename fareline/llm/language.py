@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ CACHED_WORDS = 500_000
 #: Shortest text, in letters and word ends, that is long enough to reject.
 LEAST_LETTERS = 40
 #: A document is rejected if it takes this many times the bits a letter of the worst 1 in 1,000 of its language.
-REJECT_FACTOR = 1.2
+REJECT_FACTOR = 1.5
 
 words_of = re.compile(r"[^\W\d_]+").findall
 
@@ -169,18 +170,22 @@ def train(docs: DataFrame, max_ngrams: int = MAX_NGRAMS) -> dict[str, CharacterM
     The n-grams are counted on the executors. The driver gets at most about ``max_ngrams`` of each language and order.
     """
     counts = stored(count_ngrams(docs.where("lang IS NOT NULL").select("lang", "text")), "ngrams")
+    kinds = counts.groupBy("lang", "n").count().collect()
+    kept = F.lit(True)
+    for r in kinds:
+        if r["count"] > max_ngrams:
+            here = (F.col("lang") == r.lang) & (F.col("n") == r.n)
+            least = counts.where(here).agg(F.percentile_approx("count", 1 - max_ngrams / r["count"], 10_000)).first()[0]
+            kept &= ~here | (F.col("count") > least)
+    table = counts.where(kept).toArrow()
     models = {}
-    for lang in sorted(r.lang for r in counts.select("lang").distinct().collect()):
-        orders = {}
+    for lang in sorted({r.lang for r in kinds}):
+        own, orders = table.filter(pc.field("lang") == lang), {}
         for n in range(1, ORDER + 1):
-            grams = counts.where((F.col("lang") == lang) & (F.col("n") == n))
-            if (size := grams.count()) > max_ngrams:
-                least = grams.agg(F.percentile_approx("count", 1 - max_ngrams / size, 10_000)).first()[0]
-                grams = grams.where(F.col("count") > least)
-            table = grams.select("key", "count").toArrow()
-            keys = table["key"].to_numpy().view(np.uint64)
+            grams = own.filter(pc.field("n") == n)
+            keys = grams["key"].to_numpy().view(np.uint64)
             order = np.argsort(keys)
-            orders[n] = keys[order], table["count"].to_numpy()[order]
+            orders[n] = keys[order], grams["count"].to_numpy()[order]
         models[lang] = CharacterModel(orders)
     return models
 

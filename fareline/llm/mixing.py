@@ -77,8 +77,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_repea
     """One row per document: doc_id, source, size, source_size, target, copies, taken.
 
     The mix has as many words as the documents. A source whose target exceeds its words is repeated whole as often as
-    it fits; the rest of its target is filled by hash threshold, and the gap that whole documents leave there by the
-    one further document whose size comes nearest to it. ``copies`` is how often the mix holds a document and ``taken``
+    it fits; the rest of its target is filled by hash threshold. The document at the threshold leaves a gap, which is filled
+    likewise from documents no larger than it, and at last by the one document whose size is nearest to what is open. ``copies`` is how often the mix holds a document and ``taken``
     the words that makes. The choice depends on ids and texts only. Repeated rows share their hash and are taken or
     left together; NULL is a source of its own; a document without words counts nothing; no documents give no rows.
     """
@@ -90,15 +90,20 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_repea
     plan = stored(targets(cyclic_weights(sources, weights), max_repeats).select(
         "source", "source_size", "target", whole.cast("int").alias("whole")), "targets")
     budgets = plan.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
-    cuts = _thresholds(rows, budgets).withColumnRenamed("source", "_source")
-    gap = F.abs(F.col("size") - F.col("open"))
-    fill = (rows.join(bounded_broadcast(cuts), F.col("source").eqNullSafe(F.col("_source")))
-            .where((F.col("hash") >= F.col("threshold")) & (gap < F.col("open")))
-            .groupBy(F.col("source").alias("_filled")).agg(F.min_by("hash", F.struct(gap, "hash")).alias("fill")))
+    cuts = _thresholds(rows, budgets).select(F.col("source").alias("_source"), F.col("open").alias("gap"), "threshold")
+    rest = rows.join(bounded_broadcast(cuts), F.col("source").eqNullSafe(F.col("_source"))).where(
+        (F.col("hash") >= F.col("threshold")) & (F.col("size") <= F.col("gap"))).select(*rows.columns)
+    second = _thresholds(rest, cuts.select(F.col("_source").alias("source"), F.col("gap").alias("budget"))).select(
+        F.col("source").alias("_second"), "open", F.col("threshold").alias("second_threshold"))
+    short = F.abs(F.col("size") - F.col("open"))
+    last = (rest.join(bounded_broadcast(second), F.col("source").eqNullSafe(F.col("_second")))
+            .where((F.col("hash") >= F.col("second_threshold")) & (short < F.col("open")))
+            .groupBy(F.col("source").alias("_last")).agg(F.min_by("hash", F.struct(short, "hash")).alias("last")))
     choice = stored(plan.join(cuts, F.col("source").eqNullSafe(F.col("_source"))).join(
-        fill, F.col("source").eqNullSafe(F.col("_filled")), "left").select(
-        F.col("source").alias("_source"), "source_size", "target", "whole", "threshold", "fill"), "choice")
-    extra = (F.col("hash") < F.col("threshold")) | F.coalesce(F.col("hash") == F.col("fill"), F.lit(False))
+        second, F.col("source").eqNullSafe(F.col("_second"))).join(last, F.col("source").eqNullSafe(F.col("_last")), "left").select(
+        F.col("source").alias("_source"), "source_size", "target", "whole", "threshold", "gap", "second_threshold", "last"), "choice")
+    extra = ((F.col("hash") < F.col("threshold")) | ((F.col("size") <= F.col("gap")) & (F.col("hash") < F.col("second_threshold")))
+             | F.coalesce(F.col("hash") == F.col("last"), F.lit(False)))
     return rows.join(bounded_broadcast(choice), F.col("source").eqNullSafe(F.col("_source"))).withColumn(
-        "copies", F.col("whole") + extra.cast("int")).select(
+        "copies", F.least(F.col("whole") + extra.cast("int"), F.lit(max_repeats))).select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))

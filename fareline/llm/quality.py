@@ -27,6 +27,8 @@ CONTENT_SHARE = 0.5
 
 BOILERPLATE, CONTENT = 0, 1
 _BLANKS = b" \t\n\v\f\r"
+_UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_MARKS = SYMBOLS + b"!=_~/"
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -57,7 +59,7 @@ def measures(text: bytes) -> dict[str, int]:
     words = text.split()
     lines = Counter(line for line in text.split(b"\n") if line.strip(_BLANKS))
     return {
-        "n_words": len(words), "word_chars": len(b"".join(words).decode()), "n_symbols": sum(text.count(bytes([s])) for s in SYMBOLS),
+        "n_words": len(words), "word_chars": len(b"".join(words).decode()), "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
         "n_dup_lines": lines.total() - len(lines), "n_repeat_words": repeated_words(words)}
 
 
@@ -65,11 +67,10 @@ def line_features(line: bytes, seen: bool) -> list[float]:
     """What tells boilerplate from content in one line; every value lies between 0 and 1. ``seen``: it stood before."""
     words = line.split()
     n, size = len(words), len(line)
-    letters = line.decode()
-    upper = sum(map(str.isupper, letters))
-    marks = sum(line.count(bytes([s])) for s in SYMBOLS + b"!=_~/")
+    upper = size - len(line.translate(None, _UPPER))
+    marks = size - len(line.translate(None, _MARKS))
     return [
-        1.0, min(1.0, 4 * marks / size), upper / len(letters), float(upper > 0.4 * len(letters)),
+        1.0, min(1.0, 4 * marks / size), upper / size, float(upper > 0.4 * size),
         1 - len(set(words)) / n, sum(a == b for a, b in zip(words, words[1:])) / n, line.count(b"|") / n,
         float(words[-1][-1:] in b".?!"), min(1.0, n / 50), float(n < 4), float(seen), sum(len(w) > 24 for w in words) / n]
 
@@ -119,35 +120,36 @@ def fit_field(sequences: list[tuple[np.ndarray, int]], steps: int = 150, rate: f
         weights[0, CONTENT] = 1.0
         return LineField(weights, moves)
     lengths, gold = np.array([len(f) for f, _ in sequences]), np.array([g for _, g in sequences])
-    padded = np.zeros((lengths[0], len(sequences), FEATURES))
-    for k, (f, _) in enumerate(sequences):
-        padded[:len(f), k] = f
+    # Lines are held place by place: all first lines, then all second ones. Longer documents come first, so the documents
+    # that reach a place are always the first few.
     active = [int(np.count_nonzero(lengths > t)) for t in range(lengths[0])]
-    lines = lengths.sum()
+    places = np.cumsum([0, *active])
+    lines = np.concatenate([np.stack([f[t] for f, _ in sequences[:n]]) for t, n in enumerate(active)])
     # Both labels weigh the same, however many lines each has.
     share = np.bincount(gold, lengths, minlength=2)
-    cost = np.where(share[gold] > 0, lines / (2 * np.maximum(share[gold], 1)), 0)
-    wanted_w, wanted_m = np.zeros_like(weights), np.zeros_like(moves)
-    np.add.at(wanted_w.T, gold, padded.sum(axis=0) * cost[:, None])
-    np.add.at(wanted_m, (gold, gold), (lengths - 1) * cost)
+    cost = len(lines) / (2 * share[gold])
+    line_cost, line_gold = (np.concatenate([x[:n] for n in active]) for x in (cost, gold))
+    wanted_w = lines.T @ (np.eye(2)[line_gold] * line_cost[:, None])
+    wanted_m = np.diag(np.bincount(gold, (lengths - 1) * cost, minlength=2))
     speed = [np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)]
     for _ in range(steps):
-        emit, jump = np.exp(np.clip(padded @ weights, -30, 30)), np.exp(moves)
-        forward, scale = np.zeros_like(emit), np.ones(emit.shape[:2])
+        emit, jump = np.exp(np.clip(lines @ weights, -30, 30)), np.exp(moves)
+        forward, backward, scale = np.empty_like(emit), np.ones_like(emit), np.empty((len(lines), 1))
         for t, n in enumerate(active):
-            here = emit[t, :n] * (forward[t - 1, :n] @ jump if t else 1.0)
-            scale[t, :n] = here.sum(axis=1)
-            forward[t, :n] = here / scale[t, :n, None]
-        backward = np.ones_like(emit)
+            at = slice(places[t], places[t + 1])
+            here = emit[at] * (forward[places[t - 1]:places[t - 1] + n] @ jump if t else 1.0)
+            scale[at] = here.sum(axis=1, keepdims=True)
+            forward[at] = here / scale[at]
         got_m = np.zeros_like(moves)
         for t in range(len(active) - 2, -1, -1):
-            n = active[t + 1]
-            ahead = emit[t + 1, :n] * backward[t + 1, :n] / scale[t + 1, :n, None]
-            got_m += np.einsum("ki,kj,k->ij", forward[t, :n], ahead, cost[:n]) * jump
-            backward[t, :n] = ahead @ jump.T
-        got_w = np.einsum("tkf,tkl,k->fl", padded, forward * backward, cost)
+            n, at = active[t + 1], slice(places[t + 1], places[t + 2])
+            before = slice(places[t], places[t] + n)
+            ahead = emit[at] * backward[at] / scale[at]
+            got_m += (forward[before] * cost[:n, None]).T @ ahead * jump
+            backward[before] = ahead @ jump.T
+        got_w = lines.T @ (forward * backward * line_cost[:, None])
         for value, wanted, got, s in ((weights, wanted_w, got_w, speed[0]), (moves, wanted_m, got_m, speed[1])):
-            slope = (wanted - got) / lines - decay * value
+            slope = (wanted - got) / len(lines) - decay * value
             s += slope ** 2
             value += rate * slope / np.sqrt(s)
     return LineField(weights, moves)

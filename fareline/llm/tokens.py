@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fareline.llm.common import chunks, documents
 
@@ -28,15 +29,21 @@ def encode_ids(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+#: Below this character, all Latin, text is in composed form and lower case is the same for every library.
+#: (The capital I with a dot becomes an i and a combining dot, U+0307.)
+_SIMPLE = "\u0250"
+
+
 class _Parts(dict):
-    """Ids of lower-case ASCII parts that the tokenizer's split pattern leaves whole."""
+    """Ids of lower-case parts that the tokenizer's split pattern leaves whole."""
 
     def __init__(self, model):
         super().__init__()
-        self.model = model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.model, self.byte_characters = model, {c: as_bytes(chr(c))[0][0] for c in (*range(128, ord(_SIMPLE)), 0x307)}
 
     def __missing__(self, part: str) -> bytes:
-        ids = self[part] = encode_ids([t.id for t in self.model.tokenize(part)])
+        ids = self[part] = encode_ids([t.id for t in self.model.tokenize(part.translate(self.byte_characters))])
         return ids
 
 
@@ -51,7 +58,7 @@ class _Words(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isascii() and text.isprintable() and not any(s in text for s in self.special):
+        if max(text) < _SIMPLE and text.isprintable() and not any(s in text for s in self.special):
             ids = b"".join(map(self.parts.__getitem__, self.split(text.lower())))
         else:
             ids = encode_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)

@@ -23,11 +23,12 @@ def made_up_rows(seed: int = 7, count: int = 240) -> list[tuple]:
         text = "".join(w + rng.choice([" ", " ", " ", " ", "\n", ".\n", "  "]) for w in words)
         kind = rng.random()
         if kind < 0.15 and rows:
-            text = rng.choice(rows)[1]
+            _, text, lang, *_ = rng.choice(rows)
         elif kind < 0.25 and rows:
-            text = (rng.choice(rows)[1] or "") + " " + rng.choice(words)
+            _, text, lang, *_ = rng.choice(rows)
+            text += " " + rng.choice(vocabulary[lang])
         elif kind < 0.35:
-            text = f"{text[:50]} {passage} {text[50:]}"
+            text, lang = f"{text[:50] if lang == 'aa' else ''} {passage} {text[50:] if lang == 'aa' else ''}", "aa"
         rows.append((doc_id * 3 + 1, text, lang, rng.choice(["s1", "s1", "s1", "s2", "S3"]), len(text), 1, "x", "y"))
     odd = [None, "", "   \n\t ", "word", "12 34 !!", "A b c É é ΑΣ <|endoftext|> don't 🙂 it's", "x " * 3000, "a b c d e f g h " * 40,
            "\n".join(["same line here"] * 5), "Ends with  spaces   ", "Ends with spaces"]
