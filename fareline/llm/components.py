@@ -29,7 +29,7 @@ def components(edges: DataFrame) -> DataFrame:
     Each round is a table of its own, of at most as many rows as there are edges. It ends when a round changes nothing,
     after a number of rounds that grows with the logarithm of the longest path.
     """
-    state = None
+    edges, state = stored(edges, "edges"), None
     while True:
         edges = stored(_small_star(_large_star(edges)), "components")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.common import chunks, documents, stored
+from fareline.llm.common import chunks, documents
 
 #: Words of an anchor.
 ANCHOR = 5
@@ -34,8 +34,8 @@ COMMON = 500
 BITMAP_BITS, COMMON_BITS = 28, 24
 #: Text that is hashed at a time; its arrays then fit the processor's cache.
 PIECE_BYTES = 500_000
-#: Text whose anchors one task compares, stretches that go to one task, and those that one automaton covers.
-SHARD_CHARS, SHARD_STRETCHES, AUTOMATON_STRETCHES = 50_000_000, 50_000, 1_000
+#: Text whose anchors one task compares (its recurring stretches are dealt to ten), and stretches that one automaton covers.
+SHARD_CHARS, AUTOMATON_STRETCHES = 50_000_000, 1_000
 
 
 _BYTE_VALUES = np.random.default_rng(13).integers(1, 1 << 63, 256, np.uint64)
@@ -117,9 +117,8 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def recurring_anchors(docs: DataFrame, window: int) -> tuple[Bitmap, Bitmap]:
-    """The anchors found in at least two, and in at least ``COMMON``, documents."""
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+def recurring_anchors(docs: DataFrame, window: int, chars: int) -> tuple[Bitmap, Bitmap]:
+    """The anchors found in at least two, and in at least ``COMMON``, of the documents, whose texts have ``chars`` characters."""
     splits = max(0, math.ceil(math.log2(max(1, chars / SHARD_CHARS))))
     bits = min(BITMAP_BITS, max(16, math.ceil(math.log2(chars + 1))))
     common_bits = min(COMMON_BITS, bits)
@@ -169,8 +168,8 @@ def recurring_anchors(docs: DataFrame, window: int) -> tuple[Bitmap, Bitmap]:
     return maps[0], maps[1]
 
 
-def stretches(words: Words, window: int, several: Bitmap, common: Bitmap) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, first word, last word) of the stretches that hold all windows with a recurring anchor.
+def stretches(words: Words, window: int, several: Bitmap, common: Bitmap) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, digest, first word, last word) of the stretches that hold all windows with a recurring anchor.
 
     A stretch covers consecutive windows of one anchor. If the anchor is common, it is a single window and its own anchor.
     """
@@ -184,7 +183,10 @@ def stretches(words: Words, window: int, several: Bitmap, common: Bitmap) -> tup
     values[single] = whole
     starts = np.flatnonzero(single | _changes(values, words.text[first], first - np.arange(len(first))))
     ends = np.concatenate((starts[1:], [len(first)]))[:len(starts)] - 1
-    return values[starts], first[starts], first[ends] + window - 1
+    first, last = first[starts], first[ends] + window - 1
+    # The digest depends on the words alone, like a word's hash on its bytes.
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mix(words.hash) * _powers(_BASE, len(words.hash)))))
+    return values[starts], _mix((sums[last + 1] - sums[first]) * _powers(_BASE_INVERSE, len(words.hash))[first]), first, last
 
 
 #: An automaton searches a node's children one by one, so a word becomes three characters of 64 kinds each. Each place
@@ -250,25 +252,32 @@ def locate(texts: list[bytes], first: list[int], last: list[int], window: int) -
 
 def repeated_passages(docs: DataFrame, window: int) -> DataFrame:
     """doc_id and spans (first, last: word places) of the words covered by windows that a smaller doc_id also has."""
-    several, common = recurring_anchors(docs, window)
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    several, common = recurring_anchors(docs, window, chars)
     maps = docs.sparkSession.sparkContext.broadcast((several, common))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        several, common = maps.value
-        for batch, texts in chunks(batches, PIECE_BYTES):
-            words = Words(texts)
-            anchor, first, last = stretches(words, window, several, common)
-            if len(anchor):
+    def places(with_text: bool) -> DataFrame:
+        """Where the stretches stand. They are cut anew for each use: that costs less than to keep them."""
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            several, common = maps.value
+            for batch, texts in chunks(batches, PIECE_BYTES):
+                words = Words(texts)
+                anchor, digest, first, last = stretches(words, window, several, common)
                 text = words.text[first]
-                begins = np.searchsorted(words.text, np.arange(len(texts)))
-                pieces = [b" ".join(words.data[a:b].split()) for a, b in zip(words.first[first].tolist(), words.end[last].tolist())]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(anchor.view(np.int64)), pa.array(pieces, pa.binary()), batch.column(0).take(pa.array(text)),
-                    pa.array((first - begins[text]).astype(np.int32))], ["anchor", "stretch", "doc_id", "start"])
+                columns = {"anchor": pa.array(anchor.view(np.int64)), "digest": pa.array(digest.view(np.int64)),
+                           "doc_id": batch.column(0).take(pa.array(text))}
+                if with_text:
+                    spans = zip(words.first[first].tolist(), words.end[last].tolist())
+                    columns["stretch"] = pa.array([b" ".join(words.data[a:b].split()) for a, b in spans], pa.binary())
+                else:
+                    columns["start"] = pa.array(first - np.searchsorted(words.text, np.arange(len(texts)))[text])
+                yield pa.RecordBatch.from_pydict(columns)
+
+        return docs.where("doc_id IS NOT NULL").mapInArrow(
+            cut, "anchor long, digest long, doc_id long, " + ("stretch binary" if with_text else "start long"))
 
-    places = stored(docs.where("doc_id IS NOT NULL").mapInArrow(cut, "anchor long, stretch binary, doc_id long, start int")
-                    .withColumn("digest", F.xxhash64("stretch")), "stretches")
-    groups = max(1, math.ceil(places.count() / SHARD_STRETCHES))
+    groups = max(1, math.ceil(chars / SHARD_CHARS * 10))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by("anchor")
@@ -289,10 +298,10 @@ def repeated_passages(docs: DataFrame, window: int) -> DataFrame:
             name: pa.array([f[k] for f in found], pa.int64()) for k, name in ((1, "low"), (2, "high"), (3, "source"))})
 
     # A stretch that is the same in many documents is searched once.
-    recurring = (places.groupBy("anchor", "digest", "stretch").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    recurring = (places(with_text=True).groupBy("anchor", "digest", "stretch").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
                  .withColumn("_group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
                  .groupBy("_group").applyInArrow(search, "anchor long, digest long, low long, high long, source long"))
-    return places.select("anchor", "digest", "doc_id", "start").join(recurring, ["anchor", "digest"]).where("source < doc_id").groupBy("doc_id").agg(
+    return places(with_text=False).join(recurring, ["anchor", "digest"]).where("source < doc_id").groupBy("doc_id").agg(
         F.collect_set(F.struct((F.col("start") + F.col("low")).alias("first"), (F.col("start") + F.col("high") + window - 1).alias("last"))).alias("spans"))
 
 
