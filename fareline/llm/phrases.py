@@ -15,16 +15,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.common import chunks, documents
+from fareline.llm.common import chunks, documents, stored
 
 #: Words of an anchor.
 ANCHOR = 5
@@ -305,6 +306,26 @@ def repeated_passages(docs: DataFrame, window: int) -> DataFrame:
         F.collect_set(F.struct((F.col("start") + F.col("low")).alias("first"), (F.col("start") + F.col("high") + window - 1).alias("last"))).alias("spans"))
 
 
+def _holds(ids: DataFrame, bits: int = COMMON_BITS) -> Callable[[], Column]:
+    """A test for ids that may be in ``ids`` (column doc_id), by a bitmap of their hashes; it never misses one.
+
+    The driver gets the bitmap as 64-bit pieces, so at most 2 MB, whatever the number of ids.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - bits)
+    pieces = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("set")).toArrow()
+    data = np.zeros(1 << (bits - 6), np.int64)
+    data[pieces["at"].to_numpy()] = pieces["set"].to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(data)
+
+    @F.pandas_udf("boolean")
+    def holds(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.int64)
+        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return lambda: holds(place)
+
+
 def without_spans(words: list[bytes], spans: list[tuple[int, int]]) -> list[bytes]:
     """``words`` without those from ``first`` to ``last`` of any span."""
     kept = np.ones(len(words), bool)
@@ -321,7 +342,9 @@ def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     without an id keep all their words and do not affect others; rows of one id count as one document.
     """
     rows = documents(docs, id_col=id_col, text_col=text_col)
-    spans = repeated_passages(rows, window).withColumnRenamed("doc_id", "_doc")
+    found = stored(repeated_passages(rows, window), "repeated-spans")
+    touched = _holds(found)
+    spans = found.withColumnRenamed("doc_id", "_doc")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches, PIECE_BYTES):
@@ -332,5 +355,9 @@ def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
                 batch.column(0), pa.array([len(w) for w in words], pa.int64()), pa.array([len(w) - len(k) for w, k in zip(words, kept)], pa.int64()),
                 pa.array([b" ".join(k).decode() for k in kept], pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return rows.join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc").mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept string")
+    # Only documents that lose words need to meet their spans, so only their texts are moved.
+    marked = rows.withColumn("_touched", touched())
+    changed = marked.where("_touched").drop("_touched").join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    same = marked.where("NOT _touched").drop("_touched").withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))
+    result = "doc_id long, n_words long, n_removed long, kept string"
+    return changed.mapInArrow(cut, result).union(same.mapInArrow(cut, result))
