@@ -64,8 +64,8 @@ def feature_stages(numeric: list[str], categorical: list[str]) -> list:
 
 def estimator(spec: ModelSpec, label: str, weight: str | None = None):
     p = spec.params
-    tree_opts = dict(featuresCol="features", labelCol=label, maxDepth=p.depth, seed=p.seed, cacheNodeIds=True,
-                     checkpointInterval=10, maxMemoryInMB=1024)
+    tree_opts = dict(featuresCol="features", labelCol=label, maxDepth=p.depth, seed=p.seed, cacheNodeIds=False,
+                     maxMemoryInMB=1024)
     if spec.kind == "forest":
         if spec.classify:
             return RandomForestClassifier(numTrees=p.trees, featureSubsetStrategy="sqrt", weightCol=weight, **tree_opts)

@@ -37,11 +37,10 @@ def outlier_rows(spark: SparkSession, data_dir: str, trips: DataFrame | None = N
 def outlier_detection(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Find trips above an IQR bound and store them per service (only services that have any)."""
     out_path = out_path or new_folder(spark, "outliers")
-    outlier_rows(spark, data_dir).write.mode("overwrite").partitionBy("service").parquet(out_path)
-    try:
-        return spark.read.parquet(out_path).select(*OUTLIER_COLUMNS)
-    except Exception:  # nothing was written: no service has outliers
-        return outlier_rows(spark, data_dir).limit(0)
+    rows = outlier_rows(spark, data_dir)
+    rows.write.mode("overwrite").partitionBy("service").parquet(out_path)
+    # With the schema given, a month without outliers reads as an empty table.
+    return spark.read.schema(rows.schema).parquet(out_path).select(*OUTLIER_COLUMNS)
 
 
 def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from fareline.plans.cleaning import CLEAN_TRIPS_CTE, cleaned
 from fareline.plans.weather import airport_zone_ids
 from fareline.session import shared_folder
 from fareline.sources import sinks
-from fareline.sources.feeds import SERVICES, read_poi_classes, read_pois, read_requests, read_zones
+from fareline.sources.feeds import SERVICES, input_version, read_poi_classes, read_pois, read_requests, read_zones
 
 FUSED_COLUMNS = ["osm_id", "LocationID", "zone", "category", "fclass", "name", "longitude", "latitude"]
 
@@ -90,7 +90,7 @@ def _fusion(spark: SparkSession, data_dir: str, service: str, zone_col: str) ->
 
 
 def _fusion_store(spark: SparkSession, data_dir: str, side: str, service: str, store_path: str | None) -> DataFrame:
-    path = store_path or f"{shared_folder(spark).rstrip('/')}/fused_{side}_{service}"
+    path = store_path or f"{shared_folder(spark).rstrip('/')}/fused_{side}_{service}-{input_version(spark, data_dir)}"
     zone_col = "pu_id" if side == "pickup" else "do_id"
     stored = sinks.materialize(spark, path, ["category", "longitude"],
                                lambda: _fusion(spark, data_dir, service, zone_col))

@@ -7,11 +7,13 @@ services onto one schema (:data:`TRIP_COLUMNS`).
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
@@ -89,6 +91,22 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark reads. A path that does not exist raises an error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(place):
+        raise FileNotFoundError(f"no such table: {path}")
+    return store.getFileStatus(place).isDirectory()
+
+
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A short name for the present content of a folder of tables: it changes with any file's path, size or time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
+    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr((data_dir.rstrip("/"), row[0], str(row[1]))).encode()).hexdigest()[:16]
+
+
 def read_table(spark: SparkSession, path: str, fmt: str | None = None, schema: T.StructType | None = None,
                header: bool = True) -> DataFrame | None:
     """Read one table, choosing the format from ``fmt`` or the file extension.

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -29,12 +28,17 @@ def write_lines(df: DataFrame, column: str, path: str) -> None:
     df.select(column).write.mode("overwrite").text(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, in any store that Spark reaches."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """Columns of the Parquet table at ``path``, or ``None`` when there is none."""
-    try:
-        return spark.read.parquet(path).columns
-    except AnalysisException:
+    """Columns of the Parquet table at ``path``, or ``None`` when there is none or its writing never ended."""
+    if not exists(spark, f"{path}/_SUCCESS"):
         return None
+    return spark.read.parquet(path).columns
 
 
 def materialize(spark: SparkSession, path: str, required: list[str], build: Callable[[], DataFrame]) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.operators import clean
 from fareline.operators import weather as wx
 from fareline.session import new_folder
-from fareline.sources.feeds import FEED_SCHEMAS, FEEDS, SERVICES
+from fareline.sources.feeds import FEED_SCHEMAS, FEEDS, SERVICES, is_folder, read_table, table_path
 
 # A stream source: the folder to watch and an optional file-name pattern within it.
 Source = tuple[str, str | None]
@@ -33,9 +33,13 @@ ENRICHED_COLUMNS = ["service", "trip_id", "pickup_ts", "trip_date", "trip_hour",
 HOURLY_KEYS = ["service", "trip_date", "trip_hour"]
 
 
-def table_sources(data_dir: str, services=SERVICES) -> dict[str, Source]:
-    """Sources for a folder holding each feed as ``<table>.parquet`` files."""
-    return {s: (data_dir, f"{FEEDS[s].table}.parquet") for s in services}
+def table_sources(spark: SparkSession, data_dir: str, services=SERVICES) -> dict[str, Source]:
+    """Sources for a folder holding each feed as ``<table>.parquet``, one file or a folder of part files.
+
+    A feed that is missing raises an error: a stream over no file would end without one, and without rows.
+    """
+    paths = {s: table_path(data_dir, FEEDS[s].table) for s in services}
+    return {s: (path, None) if is_folder(spark, path) else (data_dir, f"{FEEDS[s].table}.parquet") for s, path in paths.items()}
 
 
 def landing_sources(landing_dir: str, services=SERVICES) -> dict[str, Source]:
@@ -117,9 +121,8 @@ def start_hourly_demand(spark: SparkSession, sources: Mapping[str, Source], coun
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Current hourly counts: per key, the total written by the latest batch that touched it."""
-    try:
-        log = spark.read.parquet(counts_path)
-    except Exception:  # no batch has run yet
+    log = read_table(spark, counts_path, "parquet")
+    if log is None:  # no batch has run yet
         return spark.createDataFrame([], "service string, trip_date date, trip_hour int, trips bigint")
     latest = Window.partitionBy(*HOURLY_KEYS).orderBy(F.col("batch_id").desc())
     return log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).select(
@@ -140,7 +143,7 @@ def incremental_clean_ingest(spark: SparkSession, data_dir: str, out_path: str |
     """
     out_path = out_path or new_folder(spark, "clean_ingest")
     checkpoint_path = checkpoint_path or f"{out_path}_checkpoint"
-    _run(start_clean_ingest(spark, table_sources(data_dir), out_path, checkpoint_path))
+    _run(start_clean_ingest(spark, table_sources(spark, data_dir), out_path, checkpoint_path))
     return spark.read.parquet(out_path).select(*INGEST_COLUMNS)
 
 
@@ -149,7 +152,7 @@ def streaming_hourly_demand(spark: SparkSession, data_dir: str, counts_path: str
     """Hourly trips per service from the trip files in ``data_dir``, maintained incrementally."""
     counts_path = counts_path or new_folder(spark, "hourly_counts")
     checkpoint_path = checkpoint_path or f"{counts_path}_checkpoint"
-    _run(start_hourly_demand(spark, table_sources(data_dir), counts_path, checkpoint_path))
+    _run(start_hourly_demand(spark, table_sources(spark, data_dir), counts_path, checkpoint_path))
     return read_hourly_counts(spark, counts_path)
 
 
@@ -160,6 +163,6 @@ def streaming_weather_enrich(spark: SparkSession, data_dir: str, out_path: str |
 
     out_path = out_path or new_folder(spark, "weather_enriched")
     checkpoint_path = checkpoint_path or f"{out_path}_checkpoint"
-    _run(start_weather_enrich(spark, table_sources(data_dir), weather_hours(spark, data_dir), out_path,
+    _run(start_weather_enrich(spark, table_sources(spark, data_dir), weather_hours(spark, data_dir), out_path,
                               checkpoint_path))
     return spark.read.parquet(out_path).select(*ENRICHED_COLUMNS)
