@@ -4,8 +4,9 @@ A passage recurs if a window of consecutive words stands in two documents. Findi
 
 1. Anchors. Of the short word runs inside a window the one with the smallest hash is its anchor. Equal windows have equal
    anchors, so only windows whose anchor occurs in several documents can recur. These anchors go into a bitmap of bounded size.
-2. Automata. The stretches of text around such anchors are dealt out by anchor, each distinct one once. A shard confirms
-   which windows really recur, compiles them into an automaton and streams its stretches through it.
+2. Automata. Stretches of text around such anchors are compared by digest first: one that is alone under its anchor recurs as
+   a whole. The texts of the others are dealt out by anchor, each distinct one once. A shard confirms which windows really
+   recur, compiles them into an automaton and streams its stretches through it.
 3. Removal. What was found joins the places of each stretch, and the documents' words are cut.
 
 Only step 3 moves whole texts, once.
@@ -22,6 +23,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +113,16 @@ class Bitmap:
         return (self.data[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
+def bitmap(rows: DataFrame, value: Column, bits: int) -> Bitmap:
+    """The set of the 64-bit hashes ``value`` of all rows. The driver gets it as 64-bit pieces: 2 ** bits / 4 bytes at most."""
+    place = F.shiftrightunsigned(value, 64 - bits)
+    pieces = rows.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("set")).toArrow()
+    data = np.zeros(1 << (bits - 6), "<i8")
+    data[pieces["at"].to_numpy()] = pieces["set"].to_numpy()
+    return Bitmap(bits, data.view(np.uint8))
+
+
 def _changes(*columns: np.ndarray) -> np.ndarray:
     """True where a row differs from the row before it in any column, and for the first."""
     new = np.ones(len(columns[0]), bool)
@@ -255,39 +267,55 @@ def repeated_passages(docs: DataFrame, window: int) -> DataFrame:
     """doc_id and spans (first, last: word places) of the words covered by windows that a smaller doc_id also has."""
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     several, common = recurring_anchors(docs, window, chars)
-    maps = docs.sparkSession.sparkContext.broadcast((several, common))
+    share = docs.sparkSession.sparkContext.broadcast
+    maps = share((several, common))
+
+    def places(mixed: Broadcast | None = None) -> DataFrame:
+        """Where the stretches stand; with ``mixed``, only those of its anchors, and their text.
 
-    def places(with_text: bool) -> DataFrame:
-        """Where the stretches stand. They are cut anew for each use: that costs less than to keep them."""
+        They are cut anew for each use: that costs less than to keep them.
+        """
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             several, common = maps.value
             for batch, texts in chunks(batches, PIECE_BYTES):
                 words = Words(texts)
-                anchor, digest, first, last = stretches(words, window, several, common)
+                found = stretches(words, window, several, common)
+                if mixed:
+                    held = mixed.value.holds(found[0])
+                    found = tuple(column[held] for column in found)
+                anchor, digest, first, last = found
                 text = words.text[first]
                 columns = {"anchor": pa.array(anchor.view(np.int64)), "digest": pa.array(digest.view(np.int64)),
                            "doc_id": batch.column(0).take(pa.array(text))}
-                if with_text:
+                if mixed:
                     spans = zip(words.first[first].tolist(), words.end[last].tolist())
                     columns["stretch"] = pa.array([b" ".join(words.data[a:b].split()) for a, b in spans], pa.binary())
                 else:
                     columns["start"] = pa.array(first - np.searchsorted(words.text, np.arange(len(texts)))[text])
+                    columns["windows"] = pa.array(last - first - window + 2)
                 yield pa.RecordBatch.from_pydict(columns)
 
         return docs.where("doc_id IS NOT NULL").mapInArrow(
-            cut, "anchor long, digest long, doc_id long, " + ("stretch binary" if with_text else "start long"))
+            cut, "anchor long, digest long, doc_id long, " + ("stretch binary" if mixed else "start long, windows long"))
+
+    # Windows of different stretches can only be equal under one anchor. A stretch that has its anchor to itself recurs as a
+    # whole, if more than one document has it; only anchors with several stretches need the text.
+    shared = stored(places().groupBy("anchor").agg(
+        F.min("digest").alias("digest"), (F.min("digest") != F.max("digest")).alias("mixed"), F.max("windows").alias("windows"),
+        F.min("doc_id").alias("source"), F.max("doc_id").alias("last_doc")).where("source < last_doc").drop("last_doc"), "shared-anchors")
+    whole = shared.where("NOT mixed").select("anchor", "digest", F.lit(0).cast("long").alias("low"), (F.col("windows") - 1).alias("high"), "source")
+    mixed = share(bitmap(shared.where("mixed"), F.col("anchor"), several.bits))
 
     groups = max(1, math.ceil(chars / SHARD_CHARS * 10))
 
     def search(table: pa.Table) -> pa.Table:
+        # Anchors that the bitmap let through by chance have one stretch, which the digests have settled.
         table = table.sort_by("anchor")
         texts, first, last = (table[c].to_pylist() for c in ("stretch", "first_doc", "last_doc"))
         starts = np.flatnonzero(_changes(table["anchor"].to_numpy()))
         sizes = np.diff(np.append(starts, len(texts)))
-        # Windows of different stretches can only be equal under one anchor. A stretch that has its anchor to itself
-        # recurs as a whole, if more than one document has it.
-        found = [(k, 0, texts[k].count(b" ") + 1 - window, first[k]) for k in starts[sizes == 1].tolist() if first[k] < last[k]]
+        found: list[tuple[int, int, int, int]] = []
         batch: list[int] = []
         for start, size in [*zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist()), (0, 0)]:
             if batch and (not size or len(batch) + size > AUTOMATON_STRETCHES):
@@ -299,31 +327,22 @@ def repeated_passages(docs: DataFrame, window: int) -> DataFrame:
             name: pa.array([f[k] for f in found], pa.int64()) for k, name in ((1, "low"), (2, "high"), (3, "source"))})
 
     # A stretch that is the same in many documents is searched once.
-    recurring = (places(with_text=True).groupBy("anchor", "digest", "stretch").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    parts = (places(mixed).groupBy("anchor", "digest", "stretch").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
                  .withColumn("_group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
                  .groupBy("_group").applyInArrow(search, "anchor long, digest long, low long, high long, source long"))
-    return places(with_text=False).join(recurring, ["anchor", "digest"]).where("source < doc_id").groupBy("doc_id").agg(
+    return places().drop("windows").join(whole.union(parts), ["anchor", "digest"]).where("source < doc_id").groupBy("doc_id").agg(
         F.collect_set(F.struct((F.col("start") + F.col("low")).alias("first"), (F.col("start") + F.col("high") + window - 1).alias("last"))).alias("spans"))
 
 
-def _holds(ids: DataFrame, bits: int = COMMON_BITS) -> Callable[[], Column]:
-    """A test for ids that may be in ``ids`` (column doc_id), by a bitmap of their hashes; it never misses one.
-
-    The driver gets the bitmap as 64-bit pieces, so at most 2 MB, whatever the number of ids.
-    """
-    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - bits)
-    pieces = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("set")).toArrow()
-    data = np.zeros(1 << (bits - 6), np.int64)
-    data[pieces["at"].to_numpy()] = pieces["set"].to_numpy()
-    shared = ids.sparkSession.sparkContext.broadcast(data)
+def _holds(ids: DataFrame) -> Callable[[], Column]:
+    """A test for ids that may be in ``ids`` (column doc_id), by a bitmap of their hashes; it never misses one."""
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap(ids, F.xxhash64("doc_id"), COMMON_BITS))
 
     @F.pandas_udf("boolean")
-    def holds(places: pd.Series) -> pd.Series:
-        at = places.to_numpy(np.int64)
-        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+    def holds(hashes: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.holds(hashes.to_numpy(np.int64).view(np.uint64)))
 
-    return lambda: holds(place)
+    return lambda: holds(F.xxhash64("doc_id"))
 
 
 def without_spans(words: list[bytes], spans: list[tuple[int, int]]) -> list[bytes]:
