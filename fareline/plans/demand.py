@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators import demand
+from fareline.operators import clean, demand
 from fareline.plans.cleaning import CLEAN_TRIPS_CTE, cleaned
+from fareline.sources.feeds import FEEDS, read_feed
+
+#: White space around a text, Unicode's included; Spark and DuckDB read the pattern alike.
+OUTER_BLANKS = r"^[\s\x0B\x1C-\x1F\x{85}\p{Z}]+|[\s\x0B\x1C-\x1F\x{85}\p{Z}]+\z"
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +61,27 @@ def zone_pair_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fhv_base_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire trips per base: those it dispatched and those of vehicles affiliated with it.
+
+    Base numbers come in any case, padded, and sometimes several to a text with slashes between. A trip counts once for each
+    base that a column names. Each trip's bases are combined before the one shuffle, which carries counts only.
+    """
+    raw = read_feed(spark, data_dir, "fhv")
+    if raw is None:
+        raise FileNotFoundError(f"no for-hire trip feed found in {data_dir}")
+
+    def bases(column: str):
+        pieces = F.transform(F.split(column, "/"), lambda piece: F.upper(F.regexp_replace(piece, OUTER_BLANKS, "")))
+        return F.coalesce(F.filter(pieces, lambda piece: piece != ""), F.array().cast("array<string>"))
+
+    kept = raw.where(clean.in_range(F.col(FEEDS["fhv"].pickup)) & clean.complete_rows(raw, "fhv"))
+    named = kept.select(bases("dispatching_base_num").alias("dispatching"), bases("Affiliated_base_number").alias("affiliated"))
+    return named.select("*", F.explode(F.array_union("dispatching", "affiliated")).alias("base")).groupBy("base").agg(
+        F.count_if(F.array_contains("dispatching", F.col("base"))).alias("dispatched_trips"),
+        F.count_if(F.array_contains("affiliated", F.col("base"))).alias("affiliated_trips"))
+
+
 def weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per service, weekday and hour."""
     return demand.weekday_hour_matrix(cleaned(spark, data_dir)).select("service", "weekday", "hour", "trips")
@@ -156,3 +181,18 @@ SELECT service, trip_id, duration_min, speed_mph, trip_distance, total_amount, c
 PERIOD_SPEED_PROFILE_SQL = f"""WITH {CLEAN_TRIPS_CTE}, {PLAUSIBLE_CTE}
 SELECT service, time_period, count(*) AS trips, avg(speed_mph) AS avg_speed_mph, avg(duration_min) AS avg_duration_min,
        avg(cost_per_mile) AS avg_cost_per_mile FROM plausible GROUP BY ALL"""
+
+FHV_BASE_ACTIVITY_SQL = f"""WITH kept AS (
+  SELECT row_number() OVER () AS row, dispatching_base_num, Affiliated_base_number FROM fhv_trips
+  WHERE pickup_datetime >= TIMESTAMP '2024-12-01 00:00:00' AND pickup_datetime < TIMESTAMP '2025-01-01 00:00:00'
+    AND dropOff_datetime IS NOT NULL AND PUlocationID IS NOT NULL AND DOlocationID IS NOT NULL
+), pieces AS (
+  SELECT row, 'dispatched' AS role, unnest(string_split(dispatching_base_num, '/')) AS piece FROM kept
+  UNION ALL
+  SELECT row, 'affiliated', unnest(string_split(Affiliated_base_number, '/')) FROM kept
+), named AS (
+  SELECT DISTINCT row, role, upper(regexp_replace(piece, '{OUTER_BLANKS}', '', 'g')) AS base FROM pieces
+)
+SELECT base, count(*) FILTER (WHERE role = 'dispatched') AS dispatched_trips,
+       count(*) FILTER (WHERE role = 'affiliated') AS affiliated_trips
+FROM named WHERE base <> '' GROUP BY base"""
