@@ -8,6 +8,7 @@ into the dropped last slot and encode as all zeros).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,6 +19,9 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Training rows that one task reads at each tree level.
+ROWS_PER_PARTITION = 20_000
+
 
 @dataclass(frozen=True)
 class TreeParams:
@@ -98,7 +102,8 @@ def fit(spec: ModelSpec, train: DataFrame) -> PipelineModel:
         data = with_balanced_weights(data, label)
         weight = "_w"
     stages = feature_stages(spec.numeric, spec.categorical) + [estimator(spec, label, weight)]
-    data = data.persist()
+    # Each tree level is a job over all partitions, so small inputs train much faster in few of them.
+    data = data.coalesce(max(1, math.ceil(train.count() / ROWS_PER_PARTITION))).persist()
     try:
         return Pipeline(stages=stages).fit(data)
     finally:
@@ -245,6 +250,8 @@ def penalised_logistic(rows: DataFrame, label: str, binary: list[str], categoric
             w, obj, grad, hess = cand, c_obj, c_grad, c_hess
             if np.max(np.abs(scale * step)) < tol:
                 break
+        else:
+            raise RuntimeError(f"the logistic fit did not converge in {max_steps} steps")
         x.unpersist()
     finally:
         patterns.unpersist()

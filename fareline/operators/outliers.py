@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fareline.functions import timecols
 from fareline.operators import stats
-from fareline.operators.joins import bounded_broadcast
 
 # Metric columns tested for IQR outliers and the label of each.
 OUTLIER_LABELS = {
@@ -33,9 +32,12 @@ def iqr_bounds(trips_with_duration: DataFrame, k: float = 1.5) -> DataFrame:
 
 
 def detect_outliers(trips_with_duration: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Trip rows strictly above a bound, one row per trip row and outlier type (single scan)."""
+    """Trip rows strictly above a bound, one row per trip row and outlier type (single scan).
+
+    The bounds are broadcast unchecked: there is one row per service.
+    """
     wide = bounds.groupBy("service").pivot("metric", list(OUTLIER_LABELS)).agg(F.first("upper"))
-    joined = trips_with_duration.join(bounded_broadcast(wide.select(
+    joined = trips_with_duration.join(F.broadcast(wide.select(
         "service", *[F.col(m).alias(f"_ub_{m}") for m in OUTLIER_LABELS])), "service")
     hits = F.filter(F.array(*[
         F.when(F.col(m) > F.col(f"_ub_{m}"), F.lit(label)) for m, label in OUTLIER_LABELS.items()
@@ -60,8 +62,8 @@ def exclude_outliers(trips: DataFrame, outliers: DataFrame, mode: str = "separat
     """Drop trips whose pickup time and pickup zone occur among the service's outlier rows.
 
     ``separate``: time among the outlier times AND zone among the outlier zones, tested apart.
-    ``pair``: the (time, zone) pair occurs in one outlier row. The zone set is tiny and is
-    broadcast; the time set grows with the data and is joined with a shuffle.
+    ``pair``: the (time, zone) pair occurs in one outlier row. Spark picks each join from the size the
+    sets turn out to have: few zones, but times that grow with the data.
     """
     if mode == "pair":
         pairs = outliers.select("service", "pickup_ts", "pu_id").distinct()
@@ -71,7 +73,7 @@ def exclude_outliers(trips: DataFrame, outliers: DataFrame, mode: str = "separat
     times = outliers.select("service", "pickup_ts").distinct().withColumn("_t", F.lit(True))
     zones = outliers.select("service", "pu_id").distinct().withColumn("_z", F.lit(True))
     marked = trips.join(times, ["service", "pickup_ts"], "left").join(
-        bounded_broadcast(zones), ["service", "pu_id"], "left")
+        zones, ["service", "pu_id"], "left")
     keep = ~(F.coalesce(F.col("_t"), F.lit(False)) & F.coalesce(F.col("_z"), F.lit(False)))
     return marked.where(keep).drop("_t", "_z")
 

@@ -20,17 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.special import chi2_sf, f_sf
+from fareline.sources.sinks import staged
 
 # Distinct values handled per bucket when the bucket count is chosen from the data.
 VALUES_PER_BUCKET = 250_000
-MAX_BUCKETS = 4096
 
 
 def choose_buckets(hist: DataFrame, keys: list[str]) -> int:
     """Bucket count that keeps about VALUES_PER_BUCKET distinct values per bucket of the largest key."""
     row = hist.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
     largest = (row["m"] or 0) if row else 0
-    return int(min(MAX_BUCKETS, max(1, math.ceil(largest / VALUES_PER_BUCKET))))
+    return max(1, math.ceil(largest / VALUES_PER_BUCKET))
 
 
 def _lower_bound(bounds: str, value: str, size: int) -> Column:
@@ -50,14 +50,14 @@ def cumulative_below(hist: DataFrame, keys: list[str], value: str = "value", cou
                      buckets: int | None = None) -> DataFrame:
     """Add ``below``: the total ``count`` of strictly smaller ``value`` within the same ``keys``.
 
-    ``hist`` holds one row per (keys, value). Returns all its columns plus ``below``.
-    ``buckets`` defaults to a count sized from the number of distinct values.
+    ``hist`` holds one row per (keys, value) and is read several times, so it should be a stored table. Returns all its
+    columns plus ``below``. ``buckets`` defaults to a count sized from the number of distinct values.
     """
     buckets = choose_buckets(hist, keys) if buckets is None else buckets
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
         bounds = hist.groupBy(*keys).agg(
-            F.percentile_approx(value, F.array(*[F.lit(f) for f in fractions]), 10_000).alias("_bounds"))
+            F.percentile_approx(value, F.array(*[F.lit(f) for f in fractions]), max(10_000, 10 * buckets)).alias("_bounds"))
         bucketed = (
             hist.join(F.broadcast(bounds), keys)
             .withColumn("_bucket", _lower_bound("_bounds", value, buckets - 1))
@@ -84,7 +84,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     NULL values are skipped; keys without values give no row. ``probs`` maps output column
     names to probabilities. Works from the value histogram, so memory per task is bounded.
     """
-    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("t"))
+    hist = staged(df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("t")), "histogram")
     cum = cumulative_below(hist, keys, value, "t", buckets)
     totals = hist.groupBy(*keys).agg(F.sum("t").alias("_n"))
     # positions needed per key: floor and ceil of q*(n-1)
@@ -113,8 +113,8 @@ def kruskal_wallis(df: DataFrame, keys: list[str], group: str, value: str,
     """
     rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
     per_group = rows.groupBy(*keys, value, group).agg(F.count(F.lit(1)).alias("c"))
-    hist = per_group.groupBy(*keys, value).agg(
-        F.sum("c").alias("t"), F.collect_list(F.struct(F.col(group).alias("g"), "c")).alias("parts"))
+    hist = staged(per_group.groupBy(*keys, value).agg(
+        F.sum("c").alias("t"), F.collect_list(F.struct(F.col(group).alias("g"), "c")).alias("parts")), "histogram")
     cum = cumulative_below(hist, keys, value, "t", buckets)
     mid = F.col("below") + (F.col("t") + 1) / 2.0
     ties = cum.groupBy(*keys).agg(F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t")).alias("tie"))

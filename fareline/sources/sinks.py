@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.session import new_folder
+
 log = logging.getLogger(__name__)
 
 
@@ -18,6 +20,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored below the shared folder and read back, so that several later steps compute it once."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Store as one CSV folder with a header line per part file."""
     df.write.mode("overwrite").option("header", True).csv(path)
