@@ -1,4 +1,4 @@
-"""Jobs that relate green-trip outcomes (tips, outlier status) to weather, time and destination."""
+"""Jobs that relate trip outcomes (tips, outlier status) to weather, time and destination."""
 
 from __future__ import annotations
 
@@ -31,10 +31,10 @@ def tip_by_destination_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def attribution_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Green trips with their weather, outlier flag, time period and zone categories."""
-    green = cleaned(spark, data_dir).where(F.col("service") == "green")
-    flagged = ox.flag_outliers(green, outlier_rows(spark, data_dir, green))
+def attribution_rows(spark: SparkSession, data_dir: str, service: str = "green") -> DataFrame:
+    """Trips of one service with their weather, outlier flag, time period and zone categories."""
+    trips = cleaned(spark, data_dir).where(F.col("service") == service)
+    flagged = ox.flag_outliers(trips, outlier_rows(spark, data_dir, trips))
     merged = wx.join_weather(flagged, weather_hours(spark, data_dir), columns=("conditions",))
     rows = spatial.attach_categories(merged, dominant(spark, data_dir))
     return rows.select(
@@ -45,13 +45,13 @@ def attribution_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def outlier_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_attribution(spark: SparkSession, data_dir: str, service: str = "green") -> DataFrame:
     """Coefficients and odds ratios of a penalised logistic regression of outlier status, ranked.
 
     Rank 1 is the largest odds ratio (ties by feature name). No rows when every trip has the same
     outlier status.
     """
-    rows = attribution_rows(spark, data_dir)
+    rows = attribution_rows(spark, data_dir, service)
     coef = mx.penalised_logistic(rows, "is_anomaly", ["is_bad_weather"], ATTRIBUTION_CATEGORICAL)
     if coef is None:
         return spark.createDataFrame([], "feature string, coefficient double, odds_ratio double, rank int")

@@ -16,6 +16,7 @@ from fareline.plans.cleaning import CLEAN_TRIPS_CTE, TRIP_COLUMN_NAMES, cleaned
 from fareline.plans.demand import PLAUSIBLE_CTE
 from fareline.session import new_folder
 from fareline.sources.feeds import read_weather_raw, read_zones
+from fareline.sources.sinks import staged
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +68,39 @@ def hourly_demand_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         "service", "trip_date", "trip_hour", "trips", "temp", "visibility", "conditions")
 
 
+def hourly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of each service in every hour of the month, 0 included, with the precipitation of that hour and of the one before."""
+    hour_no = F.datediff(F.to_date("ts"), F.lit("2024-12-01").cast("date")) * 24 + F.hour("ts")
+    counts = cleaned(spark, data_dir).select("service", F.col("pickup_ts").alias("ts")).groupBy(
+        "service", hour_no.alias("hour_no")).agg(F.count(F.lit(1)).alias("trips"))
+    # A service has at most 744 counts, so its month fits one row.
+    months = counts.groupBy("service").agg(F.map_from_entries(F.collect_list(F.struct("hour_no", "trips"))).alias("month"))
+    hours = months.select("service", "month", F.explode(F.sequence(F.lit(0), F.lit(31 * 24 - 1))).alias("hour_no")).select(
+        "service", "hour_no", F.coalesce(F.try_element_at("month", F.col("hour_no")), F.lit(0)).alias("trips"))
+    rain = weather_hours(spark, data_dir).select("precip", F.col("obs_ts").alias("ts")).groupBy(
+        hour_no.alias("hour_no")).agg(F.avg("precip").alias("precip"))
+    before = rain.select((F.col("hour_no") + 1).alias("hour_no"), F.col("precip").alias("prev_precip"))
+    return hours.join(rain, "hour_no", "left").join(before, "hour_no", "left").select(
+        "service", F.expr("TIMESTAMP_NTZ'2024-12-01 00:00:00' + make_dt_interval(0, hour_no)").alias("hour"),
+        "trips", "precip", "prev_precip")
+
+
+def weather_lag_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hourly trips go with the precipitation of the same hour (lag 0) and of the hour before (lag 1).
+
+    Both lags compare the same hours, those for which both are known. The hourly table is stored.
+    """
+    hourly = staged(hourly_precipitation(spark, data_dir), "hourly-precipitation")
+    known = F.col("precip").isNotNull() & F.col("prev_precip").isNotNull()
+    rows = hourly.select("service", F.when(known, F.col("trips")).alias("trips"), F.posexplode(F.array(
+        F.when(known, F.col("precip")), F.when(known, F.col("prev_precip")))).alias("lag_hours", "rain"))
+    varies = (F.min("rain") < F.max("rain")) & (F.min("trips") < F.max("trips"))
+    return rows.groupBy("service", "lag_hours").agg(
+        F.count("rain").alias("hours"), F.when(varies, F.corr("trips", "rain")).alias("correlation"),
+        F.avg(F.when(F.col("rain") > 0, F.col("trips"))).alias("avg_trips_wet"),
+        F.avg(F.when(F.col("rain") <= 0, F.col("trips"))).alias("avg_trips_dry"))
+
+
 def avg_demand_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hourly trips per six-way weather class, ranked per service."""
     rows = hourly_demand_weather_rows(spark, data_dir).withColumn("weather_class", W.weather_class(F.col("conditions")))
@@ -257,6 +291,24 @@ hdw AS (SELECT dh.*, wt.temp, wt.visibility, wt.conditions FROM dh
 HOURLY_DEMAND_WEATHER_SQL = f"""WITH {CLEAN_TRIPS_CTE}, {HDW_CTE}
 SELECT service, trip_date, trip_hour, trips, temp, visibility, conditions FROM hdw"""
 
+WEATHER_LAG_DEMAND_SQL = f"""WITH {CLEAN_TRIPS_CTE}, {WEATHER_CTE},
+rain AS (SELECT date_trunc('hour', obs_ts) AS hour, avg(precip) AS precip FROM weather_clean GROUP BY ALL),
+hours AS (SELECT unnest(generate_series(TIMESTAMP '2024-12-01', TIMESTAMP '2024-12-31 23:00:00', INTERVAL 1 HOUR)) AS hour),
+counts AS (SELECT service, date_trunc('hour', pickup_ts) AS hour, count(*) AS trips FROM clean_trips GROUP BY ALL),
+hourly AS (
+  SELECT s.service, h.hour, coalesce(c.trips, 0) AS trips, r.precip, b.precip AS prev_precip
+  FROM (SELECT DISTINCT service FROM clean_trips) s CROSS JOIN hours h
+  LEFT JOIN counts c ON c.service = s.service AND c.hour = h.hour
+  LEFT JOIN rain r ON r.hour = h.hour LEFT JOIN rain b ON b.hour = h.hour - INTERVAL 1 HOUR),
+lags AS (
+  SELECT service, 0 AS lag_hours, trips, precip AS rain, precip IS NOT NULL AND prev_precip IS NOT NULL AS known FROM hourly
+  UNION ALL SELECT service, 1, trips, prev_precip, precip IS NOT NULL AND prev_precip IS NOT NULL FROM hourly)
+SELECT service, lag_hours, count(*) FILTER (known) AS hours,
+       CASE WHEN min(rain) FILTER (known) < max(rain) FILTER (known) AND min(trips) FILTER (known) < max(trips) FILTER (known)
+            THEN corr(trips, rain) FILTER (known) END AS correlation,
+       avg(trips) FILTER (known AND rain > 0) AS avg_trips_wet, avg(trips) FILTER (known AND rain <= 0) AS avg_trips_dry
+FROM lags GROUP BY ALL"""
+
 AVG_DEMAND_BY_WEATHER_SQL = f"""WITH {CLEAN_TRIPS_CTE}, {HDW_CTE},
 c AS (SELECT service, {CLASS_SQL.format(c='conditions')} AS weather_class, count(*) AS hours, avg(trips) AS avg_trips
       FROM hdw GROUP BY ALL)

@@ -140,9 +140,23 @@ def read_feed(spark: SparkSession, data_dir: str, service: str) -> DataFrame | N
     return read_table(spark, table_path(data_dir, FEEDS[service].table), "parquet")
 
 
+#: Measures of the weather feed; its other columns are text.
+WEATHER_MEASURES = ("temp", "feelslike", "humidity", "precip", "precipprob", "snow", "windspeed", "visibility", "solarradiation")
+
+
 def read_weather_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly weather feed as delivered (datetime is text)."""
-    return spark.read.parquet(table_path(data_dir, "weather_hourly"))
+    """The hourly weather feed as delivered (datetime is text), from ``weather_hourly.parquet`` or else ``weather_hourly.csv``.
+
+    The CSV file has a header line; its columns are found by name, in any order.
+    """
+    table = read_table(spark, table_path(data_dir, "weather_hourly"))
+    if table is not None:
+        return table
+    path = f"{data_dir.rstrip('/')}/weather_hourly.csv"
+    table = read_table(spark, path)
+    if table is None:
+        raise FileNotFoundError(f"no weather table in {data_dir}")
+    return table.select(*[F.col(c).try_cast("double").alias(c) if c in WEATHER_MEASURES else F.col(c) for c in table.columns])
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,10 +42,17 @@ def test_outlier_attribution_reaches_optimum(spark, sf_dir):
 def test_outlier_attribution_single_class_gives_no_rows(spark, small_dir, monkeypatch):
     real = attribution.attribution_rows
     monkeypatch.setattr(attribution, "attribution_rows",
-                        lambda s, d: real(s, d).withColumn("is_anomaly", F.lit(0)))
+                        lambda s, d, service: real(s, d, service).withColumn("is_anomaly", F.lit(0)))
     assert attribution.outlier_attribution(spark, small_dir).count() == 0
 
 
+@pytest.mark.parametrize("service", ["yellow", "fhv"])
+def test_outlier_attribution_of_other_services(spark, small_dir, service):
+    out = attribution.outlier_attribution(spark, small_dir, service).toPandas()
+    assert "is_bad_weather" in set(out["feature"])
+    assert sorted(out["rank"]) == list(range(1, len(out) + 1))
+
+
 def test_tip_by_destination_weather_per_row(spark, sf_dir):
     from fareline.operators import spatial
     from fareline.plans.spatial import dominant
