@@ -30,7 +30,8 @@ from fareline.llm.common import chunks, documents, stored
 
 #: Words of an anchor.
 ANCHOR = 5
-#: Documents above which an anchor's windows are dealt out one by one: its stretches would all meet in one shard.
+#: Places, in one document or in many, from which an anchor's windows are dealt out one by one: its stretches would all meet
+#: in one shard.
 COMMON = 500
 #: Largest bitmaps, in bits as a power of two. A fuller one only lets more windows through to the automata.
 BITMAP_BITS, COMMON_BITS = 28, 24
@@ -130,7 +131,10 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def recurring_anchors(docs: DataFrame, window: int, chars: int) -> tuple[Bitmap, Bitmap]:
-    """The anchors found in at least two, and in at least ``COMMON``, of the documents, whose texts have ``chars`` characters."""
+    """The anchors found in at least two documents, and those of them found in at least ``COMMON`` places.
+
+    The documents' texts have ``chars`` characters.
+    """
     splits = max(0, math.ceil(math.log2(max(1, chars / SHARD_CHARS))))
     bits = min(BITMAP_BITS, max(16, math.ceil(math.log2(chars + 1))))
     common_bits = min(COMMON_BITS, bits)
@@ -141,34 +145,39 @@ def recurring_anchors(docs: DataFrame, window: int, chars: int) -> tuple[Bitmap,
             first, values = anchors(words, window)
             texts_of = words.text[first]
             # Neighbouring windows mostly share their anchor, so few are left to sort.
-            changed = _changes(values, texts_of)
-            values, texts_of = values[changed], texts_of[changed]
-            order = np.lexsort((texts_of, values))
-            values, texts_of = values[order], texts_of[order]
-            another = _changes(values, texts_of)
-            values, counts = np.unique(values[another], return_counts=True)
-            counts = np.minimum(counts, COMMON).astype("<u2")
+            starts = np.flatnonzero(_changes(values, texts_of))
+            if not len(values):
+                continue
+            # One place of an anchor is in no more windows than this, so a longer run of them has several places.
+            places = -(-np.diff(np.append(starts, len(values))) // (window - ANCHOR + 1))
+            values, texts_of = values[starts], texts_of[starts]
+            order = np.argsort(values, kind="stable")
+            values, texts_of, places = values[order], texts_of[order], places[order]
+            starts = np.flatnonzero(_changes(values))
+            ends = np.append(starts[1:], len(values)) - 1
+            docs_of = np.where(texts_of[starts] == texts_of[ends], 1, 2).astype("<u1")
+            values, places = values[starts], np.minimum(np.add.reduceat(places, starts), COMMON).astype("<u2")
             cuts = np.searchsorted(_bits(values, splits) if splits else np.zeros(len(values)), np.arange((1 << splits) + 1))
-            rows = [(s, values[a:b].tobytes(), counts[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["shard", "anchors", "docs"])
+            rows = [(s, *(c[a:b].tobytes() for c in (values, docs_of, places))) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["shard", "anchors", "docs", "places"])
 
     def several(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in parts]
         join = lambda name, dtype: np.frombuffer(b"".join(x for b in parts for x in b.column(name).to_pylist()), dtype)
-        values, docs = join("anchors", "<u8"), join("docs", "<u2")
+        values = join("anchors", "<u8")
         order = np.argsort(values, kind="stable")
-        values, docs = values[order], docs[order].astype(np.int64)
-        starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
-        values, docs = values[starts], np.add.reduceat(docs, starts)
+        values = values[order]
+        starts = np.flatnonzero(_changes(values))
+        values = values[starts]
+        docs, places = (np.add.reduceat(join(name, dtype)[order], starts, dtype=np.int64) for name, dtype in (("docs", "<u1"), ("places", "<u2")))
         out = [key[0].as_py()]
-        for least, size in ((2, bits), (COMMON, common_bits)):
+        for held, size in ((docs >= 2, bits), ((docs >= 2) & (places >= COMMON), common_bits)):
             part = np.zeros(1 << (size - splits), bool)
-            part[_bits(values[docs >= least], size) & (len(part) - 1)] = True
+            part[_bits(values[held], size) & (len(part) - 1)] = True
             out.append(np.packbits(part, bitorder="little").tobytes())
         yield pa.RecordBatch.from_arrays([pa.array([x]) for x in out], ["shard", "several", "common"])
 
-    found = docs.select("text").mapInArrow(collect, "shard long, anchors binary, docs binary").groupBy("shard").applyInArrow(
+    found = docs.select("text").mapInArrow(collect, "shard long, anchors binary, docs binary, places binary").groupBy("shard").applyInArrow(
         several, "shard long, several binary, common binary").collect()
     maps = []
     for name, size in (("several", bits), ("common", common_bits)):
@@ -201,33 +210,24 @@ def stretches(words: Words, window: int, several: Bitmap, common: Bitmap) -> tup
     return values[starts], _mix((sums[last + 1] - sums[first]) * _powers(_BASE_INVERSE, len(words.hash))[first]), first, last
 
 
-#: An automaton searches a node's children one by one, so a word becomes three characters of 64 kinds each. Each place
-#: has kinds of its own, so a match always begins with a word.
-_HIGH, _MIDDLE, _LOW = ([chr(256 + 64 * place + k) for k in range(64)] for place in range(3))
-
-
-@lru_cache(maxsize=1)
-def _all_codes() -> list[str]:
-    return [a + b + c for a in _HIGH for b in _MIDDLE for c in _LOW]
+#: An automaton searches a node's children one by one, so a word becomes three characters, the last two of 64 kinds each.
+#: Each place has kinds of its own, so a match always begins with a word. The first has as many kinds as there are words for.
+_ENDINGS = [chr(256 + a) + chr(320 + b) for a in range(64) for b in range(64)]
 
 
 class _Codes(dict):
     """Codes of words, dealt out as the words come."""
 
-    def __init__(self):
-        super().__init__()
-        self.free = iter(_all_codes())
-
     def __missing__(self, word: bytes) -> str:
-        code = self[word] = next(self.free)
+        high, low = divmod(len(self), len(_ENDINGS))
+        code = self[word] = chr(384 + high) + _ENDINGS[low]
         return code
 
 
 def locate(texts: list[bytes], first: list[int], last: list[int], window: int) -> Iterator[tuple[int, int, int, int]]:
     """(text number, first window, last window, first document) of the recurring windows in distinct stretches of text.
 
-    ``first`` and ``last`` are the smallest and largest id of the documents that have the stretch. The stretches of one call
-    may hold up to 262,144 different words.
+    ``first`` and ``last`` are the smallest and largest id of the documents that have the stretch.
     """
     codes, size = _Codes(), 3 * window
     coded = ["".join(map(codes.__getitem__, t.split(b" "))) for t in texts]

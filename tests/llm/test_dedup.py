@@ -154,6 +154,22 @@ def test_repeated_passages_equal_brute_force(plain, rows, monkeypatch):
     assert any(r.n_removed for r in got.values())
 
 
+def test_passages_behind_very_many_different_words():
+    passage = [b"p%d" % k for k in range(13)]
+    texts = [b" ".join([b"%d" % k for k in range(270_000)] + passage), b" ".join([b"start", *passage])]
+    assert sorted(phrases.locate(texts, [1, 2], [1, 2], 13)) == [(0, 270_000, 270_000, 1), (1, 1, 1, 1)]
+
+
+def test_anchors_repeated_within_few_documents_are_common(spark):
+    # Made-up price lists: one phrase beside numbers that differ.
+    texts = ["the price of this item " * 5000, *(" ".join(f"one line of the log {n} {k}" for n in range(3000)) for k in "ab")]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate([texts[0], *texts])], "doc_id long, text string")
+    _, common = phrases.recurring_anchors(docs, 13, sum(map(len, texts)))
+    assert common.holds(phrases.anchors(phrases.Words([texts[0].encode()]), 13)[1]).all()
+    got = {r.doc_id: r.kept for r in phrases.remove_repeated(docs).collect()}
+    assert got == {k: " ".join(w) for k, w in removed(docs.collect(), 13).items()}
+
+
 def test_odd_and_empty_tables(docs, empty):
     for run in (queries.exact_duplicates, simhash.near_duplicates, phrases.remove_repeated):
         assert run(docs).count() == docs.count()
