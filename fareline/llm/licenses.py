@@ -1,9 +1,10 @@
 """License scan: exact phrases, and an exact set-similarity join of text blocks with license templates.
 
-A block (one line) names a license when it holds at least ``THRESHOLD`` of a template's distinct words. The join finds
-all such pairs without comparing every block with every template: words are ranked by their frequency in the corpus, and
-a block that holds enough of a template must share one of the template's rarest words, its prefix. The length and the
-position of the first shared word rule out further pairs before the overlap is counted.
+A block names a license when it holds at least ``THRESHOLD`` of a template's distinct words. Blocks are the lines and, for
+statements broken into several lines, all runs of ``RUN`` words. The join finds all such pairs without comparing every
+block with every template: words are ranked by their frequency in the corpus, and a block that holds enough of a template
+must share one of the template's rarest words, its prefix. For lines, the length and the position of the first shared word
+rule out further pairs before the overlap is counted; runs are only formed in texts that hold enough of the template.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ TEMPLATES = {
     "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
 }
 THRESHOLD = 0.8
+#: Words of a run: those of the longest template.
+RUN = max(len(t.split()) for t in TEMPLATES)
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -84,6 +87,7 @@ class Templates:
 
     def __init__(self, ranks: dict[str, int], threshold: float):
         self.ranks = ranks
+        self.names = {rank: word for word, rank in ranks.items()}
         self.sets = []
         for number, (text, label) in enumerate(TEMPLATES.items()):
             held = sorted(ranks[w] for w in set(text.split()))
@@ -115,12 +119,32 @@ def similar_blocks(docs: DataFrame, templates: Templates) -> DataFrame:
         "row", "label", (overlap / F.size("ranks")).alias("containment"))
 
 
+def similar_runs(docs: DataFrame, templates: Templates) -> DataFrame:
+    """The best of all runs of ``RUN`` words of each text of ``docs`` (row, text), for every template of which it holds
+    enough: row, label, containment. Runs do not end with a line.
+    """
+    kinds = F.array(*(F.struct(F.lit(label).alias("label"), F.array(*(F.lit(templates.names[r]) for r in ranks)).alias("names"),
+                               F.lit(need).alias("need")) for _, label, ranks, need in templates.sets))
+    held = F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, sorted(templates.ranks))))
+    likely = F.flatten(F.transform(F.array(held), lambda held: F.filter(
+        kinds, lambda t: F.size(F.array_intersect(held, t["names"])) >= t["need"])))
+    pairs = docs.select("row", "text", F.explode(likely).alias("template")).select("row", "text", "template.*")
+
+    def best(words: Column) -> Column:
+        # A run that begins with another word holds no more than the one that begins with its first word of the template.
+        starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.array_contains("names", F.element_at(words, i)))
+        return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice(words, i, RUN), F.col("names")))))
+
+    return pairs.select("row", "label", "names", "need", F.explode(F.transform(F.array(_words(F.col("text"))), best)).alias("overlap")).where(
+        "overlap >= need").select("row", "label", (F.col("overlap") / F.size("names")).alias("containment"))
+
+
 def scan(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     ``n_base`` counts the places of the phrases, ``first_word`` and ``last_word`` are the smallest and largest (NULL without
-    any), ``base_labels`` their labels. ``labels`` adds those of the templates that a line resembles. Labels are distinct,
-    sorted and joined by commas, empty if there are none. ``score`` is 1 for a phrase, else the best containment found, else
+    any), ``base_labels`` their labels. ``labels`` adds those of the templates that a line or a run of words
+    resembles. Labels are distinct, sorted and joined by commas, empty if there are none. ``score`` is 1 for a phrase, else the best containment found, else
     0. A NULL text is empty. Repeated rows are scanned one by one.
     """
     texts = documents(docs, id_col=id_col, text_col=text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -135,7 +159,7 @@ def scan(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id",
     base = found.select("row", F.inline("hits")).select("row", "label", F.explode("starts").alias("start")).groupBy("row").agg(
         F.count(F.lit(1)).alias("n_base"), F.min("start").cast("long").alias("first_word"), F.max("start").cast("long").alias("last_word"),
         F.collect_set("label").alias("base"))
-    similar = similar_blocks(candidates, templates).groupBy("row").agg(
+    similar = similar_blocks(candidates, templates).union(similar_runs(candidates, templates)).groupBy("row").agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
     none = F.array().cast("array<string>")
     return rows.drop("text").join(base, "row", "left").join(similar, "row", "left").select(

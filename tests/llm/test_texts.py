@@ -205,6 +205,31 @@ def test_license_phrases_and_templates(spark, empty):
     assert licenses.scan(empty).count() == 0
 
 
+WRAPPED = {
+    "gpl": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by",
+    "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+    "mpl-2": " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"}
+
+
+def test_license_statements_over_several_lines(spark):
+    rng = random.Random(3)
+    texts = [*WRAPPED.values()]
+    for template in [*licenses.TEMPLATES] * 4:
+        # Made-up statements: a template with words lost, added and broken into lines.
+        w = [v for word in template.split() for v in ([word] if rng.random() < 0.9 else ["other"] * rng.randint(0, 4))]
+        texts.append("before " * rng.randint(0, 30) + "".join(v + rng.choice("  \n") for v in w) + "after " * rng.randint(0, 30))
+    got = {r.doc_id: r for r in licenses.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert [(got[k].labels, got[k].score) for k in range(len(WRAPPED))] == [(label, 1.0) for label in WRAPPED]
+    for doc_id, text in enumerate(texts):
+        w = re.findall("[a-z0-9]+", text.lower())
+        blocks = [set(re.findall("[a-z0-9]+", line.lower())) for line in text.split("\n")] + [set(w[i:i + licenses.RUN]) for i in range(len(w))]
+        shares = [(max(len(b & set(t.split())) for b in blocks) / len(set(t.split())), label) for t, label in licenses.TEMPLATES.items()]
+        enough = [s for s in shares if s[0] >= licenses.THRESHOLD - 1e-9]
+        r = got[doc_id]
+        assert set(r.labels.split(",")) - {""} == {label for _, label in enough} | set(r.base_labels.split(",")) - {""}
+        assert math.isclose(r.score, 1.0 if r.n_base else max(enough, default=(0.0,))[0])
+
+
 def repeated(w):
     seen = Counter(tuple(w[i:i + 8]) for i in range(len(w) - 7))
     return len({k for i in range(len(w) - 7) if seen[tuple(w[i:i + 8])] > 1 for k in range(i, i + 8)})
