@@ -29,6 +29,9 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: Short notices, found like phrases but not counted as such, with their labels.
+NOTICES = {"all rights reserved": "all-rights-reserved"}
+
 #: Characteristic statements of common licenses, with their labels.
 TEMPLATES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
@@ -139,17 +142,25 @@ def similar_runs(docs: DataFrame, templates: Templates) -> DataFrame:
         "overlap >= need").select("row", "label", (F.col("overlap") / F.size("names")).alias("containment"))
 
 
+def notices(docs: DataFrame) -> DataFrame:
+    """The notices that texts of ``docs`` (row, text) hold word for word: row, label, containment (always 1)."""
+    low, letter = F.translate("text", _UPPER, _LOWER), WORD.removesuffix("+")
+    found = F.array(*(F.when(_holds_any(low, [n.split()]) & low.rlike(f"(?<!{letter}){GAP.join(n.split())}(?!{letter})"), F.lit(label))
+                      for n, label in NOTICES.items()))
+    return docs.select("row", F.explode(F.array_compact(found)).alias("label"), F.lit(1.0).alias("containment"))
+
+
 def scan(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     ``n_base`` counts the places of the phrases, ``first_word`` and ``last_word`` are the smallest and largest (NULL without
-    any), ``base_labels`` their labels. ``labels`` adds those of the templates that a line or a run of words
-    resembles. Labels are distinct, sorted and joined by commas, empty if there are none. ``score`` is 1 for a phrase, else the best containment found, else
-    0. A NULL text is empty. Repeated rows are scanned one by one.
+    any), ``base_labels`` their labels. ``labels`` adds those of the notices found and of the templates that a line or a run of
+    words resembles. Labels are distinct, sorted and joined by commas, empty if there are none. ``score`` is 1 for a phrase or
+    notice, else the best containment found, else 0. A NULL text is empty. Repeated rows are scanned one by one.
     """
     texts = documents(docs, id_col=id_col, text_col=text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     templates = Templates(_word_ranks(texts), threshold)
-    worth = _holds_any(F.col("low"), [*([w] for w in templates.rare_words), *(p.split() for p in PHRASES)])
+    worth = _holds_any(F.col("low"), [*([w] for w in templates.rare_words), *(p.split() for p in (*PHRASES, *NOTICES))])
     rows = stored(texts.withColumn("low", F.lower("text")).select(
         "doc_id", F.monotonically_increasing_id().alias("row"), F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
         F.when(worth, F.col("text")).alias("text")), "license-candidates")
@@ -159,7 +170,7 @@ def scan(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id",
     base = found.select("row", F.inline("hits")).select("row", "label", F.explode("starts").alias("start")).groupBy("row").agg(
         F.count(F.lit(1)).alias("n_base"), F.min("start").cast("long").alias("first_word"), F.max("start").cast("long").alias("last_word"),
         F.collect_set("label").alias("base"))
-    similar = similar_blocks(candidates, templates).union(similar_runs(candidates, templates)).groupBy("row").agg(
+    similar = similar_blocks(candidates, templates).union(similar_runs(candidates, templates)).union(notices(candidates)).groupBy("row").agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
     none = F.array().cast("array<string>")
     return rows.drop("text").join(base, "row", "left").join(similar, "row", "left").select(

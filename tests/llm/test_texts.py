@@ -225,11 +225,18 @@ def test_license_statements_over_several_lines(spark):
         blocks = [set(re.findall("[a-z0-9]+", line.lower())) for line in text.split("\n")] + [set(w[i:i + licenses.RUN]) for i in range(len(w))]
         shares = [(max(len(b & set(t.split())) for b in blocks) / len(set(t.split())), label) for t, label in licenses.TEMPLATES.items()]
         enough = [s for s in shares if s[0] >= licenses.THRESHOLD - 1e-9]
+        enough += [(1.0, label) for notice, label in licenses.NOTICES.items() if f" {notice} " in f" {' '.join(w)} "]
         r = got[doc_id]
         assert set(r.labels.split(",")) - {""} == {label for _, label in enough} | set(r.base_labels.split(",")) - {""}
         assert math.isclose(r.score, 1.0 if r.n_base else max(enough, default=(0.0,))[0])
 
 
+def test_short_license_notices(spark):
+    texts = ["Text.\nAll rights reserved.", "ALL RIGHTS\n * RESERVED", "overall rights reserved", "all rights reservedé", "all the rights reserved"]
+    got = {r.doc_id: r for r in licenses.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert [(got[k].labels, got[k].score, got[k].n_base) for k in range(len(texts))] == [("all-rights-reserved", 1.0, 0)] * 2 + [("", 0.0, 0)] * 3
+
+
 def repeated(w):
     seen = Counter(tuple(w[i:i + 8]) for i in range(len(w) - 7))
     return len({k for i in range(len(w) - 7) if seen[tuple(w[i:i + 8])] > 1 for k in range(i, i + 8)})
