@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import exact, language, licenses, mixing, packing, phrases, quality, sharding, simhash, token_files, tokens
+from fareline.llm import exact, infilling, language, licenses, minhash, mixing, packing, phrases, quality, sharding, simhash, spelling, token_files, tokens
 from fareline.llm.common import stored
 from fareline.session import new_folder
 from fareline.sources import table_path
@@ -100,3 +100,20 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard_by_bytes(rows, F.col("size"), F.col("text_hash"), F.col("doc_id"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
                          F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and digest of every document's fill-in-middle output, and a digest of the text restored from it."""
+    made = infilling.fill_in_middle(_table(spark, data_dir), percent=50, suffix_first=80, seed=42)
+    restored = infilling.restored(F.col("output"), F.col("form"))
+    return made.withColumn("output_sha256", F.sha2("output", 256)).withColumn("restored_sha256", F.sha2(restored, 256)).drop("output")
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of six letters or more that occurs at least five times, with the spelling that it is a variant of."""
+    return spelling.spelling_variants(_table(spark, data_dir), min_length=6, min_count=5, times=5)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their 4-word runs, and the one of each that stays."""
+    return minhash.near_duplicates(_table(spark, data_dir), shingle=4, percent=80)
