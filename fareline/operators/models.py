@@ -1,27 +1,12 @@
-"""Model pipelines: feature encoding, forests and boosted trees, fold scores and reports.
-
-One ``Pipeline`` per model holds the whole feature treatment, so a saved model scores raw
-request rows directly: numeric inputs get the training mean for NULLs and are standardised;
-categorical inputs are string-indexed and one-hot encoded, with unseen labels ignored (they fall
-into the dropped last slot and encode as all zeros).
-"""
+"""Sizes of the tree ensembles, reports of their predictions, and the penalised logistic fit."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Training rows that one task reads at each tree level.
-ROWS_PER_PARTITION = 20_000
-
 
 @dataclass(frozen=True)
 class TreeParams:
@@ -40,84 +25,6 @@ BOOSTED_REGRESSION = TreeParams(200, 12)
 BOOSTED_CLASSIFICATION = TreeParams(200, 15)
 
 
-@dataclass
-class ModelSpec:
-    """What a model learns: its target, inputs and estimator kind."""
-
-    target: str
-    numeric: list[str]
-    categorical: list[str]
-    kind: str  # 'forest' or 'boosted'
-    classify: bool = False
-    params: TreeParams = field(default_factory=lambda: FOREST)
-
-
-def feature_stages(numeric: list[str], categorical: list[str]) -> list:
-    imputed = [f"_imp_{c}" for c in numeric]
-    indexed = [f"_idx_{c}" for c in categorical]
-    onehot = [f"_oh_{c}" for c in categorical]
-    return [
-        Imputer(strategy="mean", inputCols=numeric, outputCols=imputed),
-        VectorAssembler(inputCols=imputed, outputCol="_num", handleInvalid="keep"),
-        StandardScaler(inputCol="_num", outputCol="_num_std", withMean=True, withStd=True),
-        StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=True, handleInvalid="keep"),
-        VectorAssembler(inputCols=["_num_std", *onehot], outputCol="features"),
-    ]
-
-
-def estimator(spec: ModelSpec, label: str, weight: str | None = None):
-    p = spec.params
-    tree_opts = dict(featuresCol="features", labelCol=label, maxDepth=p.depth, seed=p.seed, cacheNodeIds=False,
-                     maxMemoryInMB=1024)
-    if spec.kind == "forest":
-        if spec.classify:
-            return RandomForestClassifier(numTrees=p.trees, featureSubsetStrategy="sqrt", weightCol=weight, **tree_opts)
-        return RandomForestRegressor(numTrees=p.trees, featureSubsetStrategy="all", **tree_opts)
-    if spec.kind == "boosted":
-        cls = GBTClassifier if spec.classify else GBTRegressor
-        return cls(maxIter=p.trees, stepSize=p.rate, **tree_opts)
-    raise ValueError(f"unknown model kind {spec.kind!r}")
-
-
-def with_balanced_weights(df: DataFrame, label: str, name: str = "_w") -> DataFrame:
-    """Weight n / (classes * n_c) per row of class c, as in a 'balanced' class weighting."""
-    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
-    total = sum(counts.values())
-    k = len(counts)
-    w = F.lit(1.0)
-    expr = None
-    for c, n in counts.items():
-        expr = (F.when(F.col(label) == c, F.lit(total / (k * n))) if expr is None
-                else expr.when(F.col(label) == c, F.lit(total / (k * n))))
-    return df.withColumn(name, expr.otherwise(w) if expr is not None else w)
-
-
-def fit(spec: ModelSpec, train: DataFrame) -> PipelineModel:
-    """Fit the feature stages and the estimator on ``train``."""
-    label = "_label"
-    data = train.withColumn(label, F.col(spec.target).cast("double"))
-    weight = None
-    if spec.classify and spec.kind == "forest":
-        data = with_balanced_weights(data, label)
-        weight = "_w"
-    stages = feature_stages(spec.numeric, spec.categorical) + [estimator(spec, label, weight)]
-    # Each tree level is a job over all partitions, so small inputs train much faster in few of them.
-    data = data.coalesce(max(1, math.ceil(train.count() / ROWS_PER_PARTITION))).persist()
-    try:
-        return Pipeline(stages=stages).fit(data)
-    finally:
-        data.unpersist()
-
-
-def score(model: PipelineModel, rows: DataFrame, classify: bool) -> DataFrame:
-    """Rows with ``prediction`` (regression) or ``probability`` of class 1 (classification)."""
-    out = model.transform(rows)
-    if classify:
-        out = out.withColumn("probability", vector_to_array("probability")[1])
-    return out
-
-
 def r2_score(pred: DataFrame, actual: str = "actual", predicted: str = "prediction") -> DataFrame:
     """n, mse and R² from (actual, prediction) rows; one row."""
     m = pred.agg(F.avg(actual).alias("_mean")).first()["_mean"]

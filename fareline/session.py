@@ -51,6 +51,14 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set: name a folder shared by all executors")
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The folder for results that later sessions use again: ``spark.checkpoint.dir`` itself.
+
+    Spark gives each session a folder of its own below it. Without the setting, results last as long as the session.
+    """
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_folder(spark)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused path below the shared folder for one run of a job."""
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

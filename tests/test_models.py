@@ -7,10 +7,10 @@ not depend on the ensemble size, and small ensembles keep these checks to second
 from __future__ import annotations
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fareline.operators import models as mx
+from fareline.operators import trees
 from fareline.plans import models
 
 
@@ -48,20 +48,11 @@ def test_threshold_report_laws(spark, small_dir):
         assert part[["precision", "recall", "f1"]].apply(lambda s: s.between(0, 1)).all().all()
 
 
-def test_model_store_round_trip(spark, small_dir):
+def test_model_store_reports_whole_ensembles(spark, small_dir):
     store = models.model_store(spark, small_dir).toPandas()
-    assert len(store) == 4
-    for r in store.itertuples():
-        loaded = PipelineModel.load(r.path)
-        s = models.spec(r.target, "boosted")
-        test = models._rows(spark, small_dir, r.target).where(F.col("_test"))
-        again = mx.score(loaded, test, s.classify)
-        col = "probability" if s.classify else "prediction"
-        first = mx.score(models.fitted(spark, small_dir, r.target, "boosted"), test, s.classify)
-        a = again.select("trip_id", F.col(col).alias("a"))
-        b = first.select("trip_id", F.col(col).alias("b"))
-        assert a.join(b, "trip_id").where(F.abs(F.col("a") - F.col("b")) > 1e-12).count() == 0
-        assert r.rows_scored == test.count()
+    assert set(store["name"]) == {"duration", "fare", "high_tip", "high_total"}
+    assert (store["trees"] == 9).all()  # the first tree of a boosted ensemble is a single leaf
+    assert (store["nodes"] > store["trees"]).all()
 
 
 def test_cross_validation_laws(spark, small_dir):
@@ -96,6 +87,6 @@ def test_driver_recommendations_pick_the_best_category(spark, small_dir):
     cand = models.candidate_cross(spark, small_dir).select(
         "*", F.lit(5.0).alias("trip_distance"), F.lit(5.0).alias("approx_distance"),
         F.lit(1.0).alias("passenger_count"), F.lit(1).alias("payment_type"), F.lit(1.0).alias("RatecodeID"))
-    p = mx.score(models.fitted(spark, small_dir, "high_tip", "boosted"), cand, True).groupBy("request_id").agg(
-        F.max("probability").alias("best")).toPandas().set_index("request_id")["best"]
+    p = trees.scores(cand, {"p": models.fitted(spark, small_dir, "high_tip", "boosted")}, "request_id").groupBy("request_id").agg(
+        F.max("p").alias("best")).toPandas().set_index("request_id")["best"]
     assert ((rec.set_index("request_id")["tip_prob"] - p).abs() < 1e-12).all()
