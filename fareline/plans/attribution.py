@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from fareline.plans.cleaning import cleaned
 from fareline.plans.outliers import outlier_rows
 from fareline.plans.spatial import dominant
 from fareline.plans.weather import plausible_weather_rows, weather_hours
+from fareline.sources.feeds import SERVICES
 
 ATTRIBUTION_CATEGORICAL = ["time_period", "pickup_category", "dropoff_category"]
 
@@ -59,3 +62,8 @@ def outlier_attribution(spark: SparkSession, data_dir: str, service: str = "gree
         "rank", F.row_number().over(Window.orderBy(F.col("odds_ratio").desc(), F.col("feature").asc())))
     return ranked.select("feature", "coefficient", "odds_ratio", F.col("rank").cast("int").alias("rank"))
 
+
+def outlier_attribution_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribution of each service by itself; one whose trips all have the same outlier status has no rows."""
+    parts = [outlier_attribution(spark, data_dir, service).select(F.lit(service).alias("service"), "*") for service in SERVICES]
+    return reduce(DataFrame.unionByName, parts)

@@ -43,7 +43,7 @@ def read_day_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a one-day extract back with its declared types (no inference pass)."""
     schema = ("trip_id bigint, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, pu_id int, do_id int, "
               "pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double, trip_distance double")
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**sinks.CSV_FORMAT).csv(path)
 
 
 def od_arcs(spark: SparkSession, data_dir: str, day: str = "2024-12-12") -> DataFrame:

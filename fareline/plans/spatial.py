@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators import demand, nearest, spatial
+from fareline.operators import demand, nearest, places, spatial
 from fareline.operators.joins import bounded_broadcast
 from fareline.plans.cleaning import CLEAN_TRIPS_CTE, cleaned
 from fareline.plans.weather import airport_zone_ids
-from fareline.session import shared_folder
+from fareline.session import new_folder, shared_folder
 from fareline.sources import sinks
 from fareline.sources.feeds import SERVICES, input_version, read_poi_classes, read_pois, read_requests, read_zones
 
@@ -256,3 +258,28 @@ FROM clean_trips GROUP BY service"""
 
 POI_CLASS_LISTING_SQL = """SELECT CAST(row_number() OVER (ORDER BY fclass) AS INTEGER) AS ord, fclass
 FROM (SELECT DISTINCT fclass FROM pois WHERE fclass IS NOT NULL)"""
+
+
+def poi_places(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The place that each point of interest belongs to; the distinct places are written as a table, one row each."""
+    pois = read_pois(spark, data_dir)
+    found = sinks.staged(places.place_ids(pois), "poi-places")
+    first = found.where("osm_id = place_id").select("place_id", "copies")
+    sinks.write_parquet(pois.join(first, pois["osm_id"] == first["place_id"]).select("place_id", "copies", "fclass", "name", "longitude", "latitude"),
+                        out_path or new_folder(spark, "distinct-places"))
+    return found
+
+
+def pickup_hotspots(spark: SparkSession, data_dir: str, zooms: tuple[int, int] = (10, 14)) -> DataFrame:
+    """Pickups per service and square map tile, for each zoom level: the hotspots merge as the map zooms out.
+
+    Trips are counted per zone first; zones without a centroid have no place on the map.
+    """
+    counts = demand.count_by(cleaned(spark, data_dir).select("service", "pu_id"), "service", "pu_id")
+    points = counts.join(bounded_broadcast(centroids(spark, data_dir).select(F.col("LocationID").alias("pu_id"), "lon", "lat")), "pu_id")
+    tiles = points.withColumn("zoom", F.explode(F.sequence(*map(F.lit, zooms)))).withColumn("_side", F.pow(F.lit(2.0), "zoom"))
+    return tiles.groupBy(
+        "service", "zoom", F.floor((F.col("lon") + 180) / 360 * F.col("_side")).cast("int").alias("tile_x"),
+        F.floor((1 - F.asinh(F.tan(F.radians("lat"))) / math.pi) / 2 * F.col("_side")).cast("int").alias("tile_y"),
+    ).agg(F.sum("trips").alias("trips"), (F.sum(F.col("lon") * F.col("trips")) / F.sum("trips")).alias("lon"),
+          (F.sum(F.col("lat") * F.col("trips")) / F.sum("trips")).alias("lat"))

@@ -15,7 +15,7 @@ from fareline.operators.joins import bounded_broadcast
 from fareline.plans.cleaning import CLEAN_TRIPS_CTE, TRIP_COLUMN_NAMES, cleaned
 from fareline.plans.demand import PLAUSIBLE_CTE
 from fareline.session import new_folder
-from fareline.sources.feeds import read_weather_raw, read_zones
+from fareline.sources.feeds import read_weather_csv, read_weather_raw, read_zones
 from fareline.sources.sinks import staged
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,13 @@ def weather_clean(spark: SparkSession, data_dir: str) -> DataFrame:
         "conditions_norm")
 
 
+def weather_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed weather hours from a CSV file. A file cannot tell an empty text from a missing one, so both are NULL."""
+    rows = wx.parse_weather(read_weather_csv(spark, path))
+    return rows.select("obs_ts", "obs_date", "obs_hour", "temp", "precip", "snow", "visibility", "windspeed", "solarradiation",
+                       F.nullif("conditions_norm", F.lit("")).alias("conditions_norm"))
+
+
 def weather_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per weather hour: binary rule, six-way class, rain/snow flag and visibility class."""
     return wx.label_weather(weather_hours(spark, data_dir))

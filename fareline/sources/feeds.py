@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.sources.sinks import CSV_FORMAT
+
 log = logging.getLogger(__name__)
 
 SERVICES = ("yellow", "green", "fhv")
@@ -123,7 +125,7 @@ def read_table(spark: SparkSession, path: str, fmt: str | None = None, schema: T
             return None
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", header).option("mode", "PERMISSIVE")
+        reader = reader.options(**CSV_FORMAT).option("header", header).option("mode", "PERMISSIVE")
     if schema is not None and fmt in ("csv", "json"):
         reader = reader.schema(schema)
     try:
@@ -152,10 +154,14 @@ def read_weather_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, table_path(data_dir, "weather_hourly"))
     if table is not None:
         return table
-    path = f"{data_dir.rstrip('/')}/weather_hourly.csv"
-    table = read_table(spark, path)
+    return read_weather_csv(spark, f"{data_dir.rstrip('/')}/weather_hourly.csv")
+
+
+def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly weather feed from a CSV file with a header line, measures as numbers. Columns are found by name."""
+    table = read_table(spark, path, "csv")
     if table is None:
-        raise FileNotFoundError(f"no weather table in {data_dir}")
+        raise FileNotFoundError(f"no weather table at {path}")
     return table.select(*[F.col(c).try_cast("double").alias(c) if c in WEATHER_MEASURES else F.col(c) for c in table.columns])
 
 

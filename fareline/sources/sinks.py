@@ -11,6 +11,10 @@ from fareline.session import new_folder
 
 log = logging.getLogger(__name__)
 
+#: How CSV files are written and read: quotes within a text are doubled, and quoted texts may hold line breaks.
+CSV_FORMAT = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Store as Parquet, replacing what was at ``path``."""
@@ -28,8 +32,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Store as one CSV folder with a header line per part file."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Store as one CSV folder with a header line per part file. Texts keep their outer blanks, times their microseconds."""
+    df.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
 
 
 def write_lines(df: DataFrame, column: str, path: str) -> None:
