@@ -1,30 +1,34 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-One model per language predicts the letters of a word from the three before them. Its n-grams are 64-bit keys in sorted
-arrays. A document gets the language whose model codes its letters in the fewest bits; a limit that is calibrated on the
+One model per language predicts the letters of a word from the three before them. Spark computes the probabilities of all
+n-grams and writes them, sorted by their 64-bit keys, to flat files, which tasks map into memory. A document gets the language whose model codes its letters in the fewest bits; a limit that is calibrated on the
 training documents rejects those that no model codes well.
 """
 
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
+import uuid
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.common import chunks, documents, stored
+from fareline.llm.token_files import filesystem, flat_file
+from fareline.session import new_folder
 
 ORDER = 4
 #: Bits of a key that hold one character; the few characters beyond them share keys.
 CHAR_BITS = 16
-#: N-grams of one order and language that a model keeps, the most frequent ones. This bounds what is broadcast.
-MAX_NGRAMS = 300_000
 #: Words whose scores one worker keeps; when they are more, it starts anew.
 CACHED_WORDS = 500_000
 #: Shortest text, in letters and word ends, that is long enough to reject.
@@ -32,7 +36,10 @@ LEAST_LETTERS = 40
 #: A document is rejected if it takes this many times the bits a letter of the worst 1 in 1,000 of its language.
 REJECT_FACTOR = 1.5
 
-words_of = re.compile(r"[^\W\d_]+").findall
+#: Characters such as fractions and Roman numerals, which ``\w`` takes for part of a word though they are numbers.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
+
+words_of = re.compile(rf"[^\W\d_{NUMBERS}]+").findall
 
 
 def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +76,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
         def flush(lang: str) -> Iterator[pa.RecordBatch]:
             for n, keys, counts in _ngram_counts(seen.pop(lang)):
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys)), pa.array(np.full(len(keys), n, np.int32)),
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(np.full(len(keys), n, np.int32)),
                                                   pa.array(keys.view(np.int64)), pa.array(counts)], ["lang", "n", "key", "count"])
 
         for batch, texts in chunks(batches):
@@ -84,30 +91,86 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, n int, key long, count long").groupBy("lang", "n", "key").agg(F.sum("count").alias("count"))
 
 
+def _mask(n: int) -> int:
+    """Bits of a key that hold its last ``n`` characters."""
+    return (1 << CHAR_BITS * n) - 1
+
+
+def probabilities(counts: DataFrame) -> DataFrame:
+    """lang, n, context, key, value: interpolated Kneser-Ney models of n-gram counts (lang, n, key, count).
+
+    Rows with ``context`` false hold the probability of an n-gram's last character after those before it, the others the weight
+    that a context leaves to shorter ones. The row of order 0 holds what remains for a character never seen.
+    """
+    orders = {n: counts.where(F.col("n") == n).select("lang", "key", "count") for n in range(1, ORDER + 1)}
+    lower = stored(orders[1].groupBy("lang").agg((1 / (F.count(F.lit(1)) + 1)).alias("lower")), "unseen")
+    parts = [lower.select("lang", F.lit(0).alias("n"), F.lit(False).alias("context"), F.lit(0).cast("long").alias("key"), F.col("lower").alias("value"))]
+    lower = lower.withColumn("rest", F.lit(0).cast("long"))
+    for n, own in orders.items():
+        weight = F.col("count")
+        if n < ORDER:
+            # Below the top order a gram counts by the characters that precede it; those at a word's start have none.
+            before = orders[n + 1].groupBy("lang", F.col("key").bitwiseAND(_mask(n)).alias("key")).agg(F.count(F.lit(1)).alias("kinds"))
+            own = own.join(before, ["lang", "key"], "left")
+            at_start = F.shiftrightunsigned("key", CHAR_BITS * (n - 1)) == 32 if n > 1 else F.lit(False)
+            weight = F.when(F.col("kinds").isNotNull() & ~at_start, F.col("kinds")).otherwise(weight if n > 1 else F.lit(1))
+        own = stored(own.select("lang", "key", F.shiftrightunsigned("key", CHAR_BITS).alias("head"), weight.alias("weight")), "ngram-weights")
+        once, twice = F.count_if(F.col("weight") == 1), F.count_if(F.col("weight") == 2)
+        discounts = own.groupBy("lang").agg(F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5).alias("discount"))
+        heads = own.groupBy("lang", "head").agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("kinds")).join(F.broadcast(discounts), "lang").select(
+            "lang", "head", "total", "discount", (F.col("discount") * F.col("kinds") / F.col("total")).alias("back"))
+        heads = stored(heads, "ngram-contexts")
+        value = F.greatest(F.col("weight") - F.col("discount"), F.lit(0.0)) / F.col("total") + F.col("back") * F.col("lower")
+        grams = own.join(heads, ["lang", "head"]).withColumn("rest", F.col("key").bitwiseAND(_mask(n - 1))).join(lower, ["lang", "rest"])
+        grams = stored(grams.select("lang", "key", value.alias("value")), "ngram-probabilities")
+        parts += [grams.select("lang", F.lit(n).alias("n"), F.lit(False).alias("context"), "key", "value"),
+                  heads.select("lang", F.lit(n).alias("n"), F.lit(True).alias("context"), F.col("head").alias("key"), F.col("back").alias("value"))]
+        lower = grams.select("lang", F.col("key").alias("rest"), F.col("value").alias("lower"))
+    return reduce(DataFrame.union, parts)
+
+
+def write_models(values: DataFrame, folder: str) -> DataFrame:
+    """Write the rows of :func:`probabilities` as sorted flat files; lang, n, context, name of each pair of files.
+
+    A task names its files anew, so that those of a failed attempt are never listed. Rows pass through it in a stream.
+    """
+    fs, path = filesystem(folder)
+    fs.create_dir(path, recursive=True)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, path = filesystem(folder)
+        rows = ((group, part) for batch in batches for group, part in _runs(batch))
+        for (lang, n, context), parts in groupby(rows, key=lambda r: r[0]):
+            name = uuid.uuid4().hex
+            with fs.open_output_stream(f"{path}/{name}.keys") as keys, fs.open_output_stream(f"{path}/{name}.values") as values:
+                for _, part in parts:
+                    keys.write(part["key"].to_numpy().tobytes())
+                    values.write(part["value"].to_numpy().tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([n], pa.int32()), pa.array([context]), pa.array([name])], ["lang", "n", "context", "name"])
+
+    group = ["lang", "n", "context"]
+    # Keys are unsigned: those with the highest bit set come last.
+    ordered = values.repartition(*group).sortWithinPartitions(*group, F.col("key") < 0, "key")
+    return stored(ordered.mapInArrow(write, "lang string, n int, context boolean, name string"), "model-files")
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Slices of a sorted batch with one lang, n and context each."""
+    groups = list(zip(*(batch[c].to_pylist() for c in ("lang", "n", "context"))))
+    start = 0
+    for group, run in groupby(groups):
+        size = len(list(run))
+        yield group, batch.slice(start, size)
+        start += size
+
+
 class CharacterModel:
-    """Interpolated Kneser-Ney model of one language over n-gram counts: {order: (sorted keys, counts)}."""
-
-    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]]):
-        self.grams: list[tuple[np.ndarray, np.ndarray]] = []
-        self.contexts: list[tuple[np.ndarray, np.ndarray]] = []
-        self.unseen = 1.0 / (len(counts[1][0]) + 1)
-        for n in range(1, ORDER + 1):
-            keys, weights = counts[n]
-            weights = weights.astype(float)
-            if n < ORDER:
-                # Below the top order a gram counts by the characters that precede it; those at a word's start have none.
-                suffix, kinds = np.unique(counts[n + 1][0] & np.uint64((1 << CHAR_BITS * n) - 1), return_counts=True)
-                at = np.minimum(np.searchsorted(suffix, keys), len(suffix) - 1)
-                starts = (keys >> np.uint64(CHAR_BITS * (n - 1))) == 32 if n > 1 else np.zeros(len(keys), bool)
-                weights = np.where((suffix[at] == keys) & ~starts, kinds[at], weights if n > 1 else 1.0)
-            once, twice = np.count_nonzero(weights == 1), np.count_nonzero(weights == 2)
-            discount = once / (once + 2 * twice) if once and twice else 0.5
-            heads, index = np.unique(keys >> np.uint64(CHAR_BITS), return_inverse=True)
-            total, kinds = np.bincount(index, weights), np.bincount(index)
-            back = discount * kinds / total
-            lower = self.probability(_lower(keys, n), np.full(len(keys), n - 1))
-            self.grams.append((keys, np.maximum(weights - discount, 0) / total[index] + back[index] * lower))
-            self.contexts.append((heads, back))
+    """One language's model: {(order, context): (sorted keys, values)} as :func:`probabilities` states them."""
+
+    def __init__(self, tables: dict[tuple[int, bool], tuple[np.ndarray, np.ndarray]]):
+        nothing = np.empty(0, np.uint64), np.empty(0)
+        self.unseen = float(tables[0, False][1][0])
+        self.grams, self.contexts = ([tables.get((n, c), nothing) for n in range(1, ORDER + 1)] for c in (False, True))
 
     def probability(self, keys: np.ndarray, orders: np.ndarray) -> np.ndarray:
         """Probability of each key's last character after those before it; ``orders`` is how many characters count."""
@@ -126,11 +189,18 @@ class CharacterModel:
         return result
 
 
-def _lower(keys: np.ndarray, n: int) -> np.ndarray:
-    return keys & np.uint64((1 << CHAR_BITS * (n - 1)) - 1)
+def open_models(folder: str, files: list[tuple]) -> dict[str, CharacterModel]:
+    """The models that :func:`write_models` wrote, mapped into memory where the folder is local; ``files`` are its rows."""
+    fs, path = filesystem(folder)
+    tables: dict[str, dict] = {}
+    for lang, n, context, name in files:
+        tables.setdefault(lang, {})[n, context] = flat_file(fs, f"{path}/{name}.keys", "<u8"), flat_file(fs, f"{path}/{name}.values", "<f8")
+    return {lang: CharacterModel(own) for lang, own in tables.items()}
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return keys[at] == wanted, values[at]
 
@@ -164,30 +234,14 @@ class Scorer:
         return [(sum(map(len, w)) + len(w), self.bits[list(map(self.known.__getitem__, w))].sum(axis=0)) if w else (0, None) for w in split]
 
 
-def train(docs: DataFrame, max_ngrams: int = MAX_NGRAMS) -> dict[str, CharacterModel]:
-    """Fit a model for each ``lang`` of ``docs`` (lang, text) on all their texts; rows without a language are left out.
+def train(docs: DataFrame) -> tuple[str, list[tuple]]:
+    """Fit a model for each ``lang`` of ``docs`` (lang, text) on all n-grams of their texts; rows without a language are left out.
 
-    The n-grams are counted on the executors. The driver gets at most about ``max_ngrams`` of each language and order.
+    Returns the folder of the models and its files, from which :func:`open_models` reads them.
     """
     counts = stored(count_ngrams(docs.where("lang IS NOT NULL").select("lang", "text")), "ngrams")
-    kinds = counts.groupBy("lang", "n").count().collect()
-    kept = F.lit(True)
-    for r in kinds:
-        if r["count"] > max_ngrams:
-            here = (F.col("lang") == r.lang) & (F.col("n") == r.n)
-            least = counts.where(here).agg(F.percentile_approx("count", 1 - max_ngrams / r["count"], 10_000)).first()[0]
-            kept &= ~here | (F.col("count") > least)
-    table = counts.where(kept).toArrow()
-    models = {}
-    for lang in sorted({r.lang for r in kinds}):
-        own, orders = table.filter(pc.field("lang") == lang), {}
-        for n in range(1, ORDER + 1):
-            grams = own.filter(pc.field("n") == n)
-            keys = grams["key"].to_numpy().view(np.uint64)
-            order = np.argsort(keys)
-            orders[n] = keys[order], grams["count"].to_numpy()[order]
-        models[lang] = CharacterModel(orders)
-    return models
+    folder = new_folder(docs.sparkSession, "language-models")
+    return folder, [tuple(r) for r in write_models(probabilities(counts), folder).collect()]
 
 
 def held_out(doc_id: Column) -> Column:
@@ -205,11 +259,10 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     take many more bits a letter than nearly all training documents of the predicted language.
     """
     rows = documents(docs, F.col(lang_col).alias("lang"), id_col=id_col, text_col=text_col)
-    models = train(rows.where(~held_out(F.col("doc_id"))))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    folder, files = train(rows.where(~held_out(F.col("doc_id"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value) if shared.value else None
+        scorer = Scorer(open_models(folder, files)) if files else None
         for batch, texts in chunks(batches):
             out = []
             for letters, bits in scorer.score(texts) if scorer else [(0, None)] * len(texts):

@@ -29,7 +29,7 @@ MANIFEST = "part int, name string, width int, n_docs long, n_tokens long"
 NO_ID = -(1 << 63)
 
 
-def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
+def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system and the path on it; Hadoop writes local URIs with a single slash."""
     return pafs.FileSystem.from_uri("file://" + uri[5:] if uri.startswith("file:/") and not uri.startswith("file://") else uri)
 
@@ -40,12 +40,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ``folder`` is a new path or URI that all executors reach. Documents without an id come first and repeated ids in no
     fixed order; a NULL text is empty and has only its end id. An empty table gives an empty manifest.
     """
-    fs, path = _filesystem(folder)
+    fs, path = filesystem(folder)
     fs.create_dir(path, recursive=True)
     end = encode_ids([end_id])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, path = _filesystem(folder)
+        fs, path = filesystem(folder)
         tokens = encoder(tokenizer)
         width = 2 if tokenizer_size(tokens) <= 1 << 16 and end_id < 1 << 16 else 4
         part = TaskContext.get().partitionId()
@@ -77,7 +77,7 @@ def tokenizer_size(tokens) -> int:
     return tokens.tokenizer.get_vocab_size(with_added_tokens=True)
 
 
-def _flat(fs: pafs.FileSystem, path: str, dtype: str) -> np.ndarray:
+def flat_file(fs: pafs.FileSystem, path: str, dtype: str) -> np.ndarray:
     """A flat file as an array: memory-mapped where it is local, else read."""
     if fs.get_file_info(path).size == 0:
         return np.empty(0, dtype)
@@ -98,9 +98,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = manifest.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, path = _filesystem(folder)
+        fs, path = filesystem(folder)
         for file in (row for batch in batches for row in batch.to_pylist()):
-            ids, offsets, docs = (_flat(fs, f"{path}/{file['name']}.{kind}", dtype) for kind, dtype in (
+            ids, offsets, docs = (flat_file(fs, f"{path}/{file['name']}.{kind}", dtype) for kind, dtype in (
                 ("ids", f"<u{file['width']}"), ("offsets", "<u8"), ("docs", "<i8")))
             first = 0
             while first < len(docs):

@@ -272,14 +272,49 @@ def test_line_field_learns_runs_and_decodes_the_best_path():
         assert math.isclose(score(list(field.labels(features))), max(map(score, paths)), abs_tol=1e-9)
 
 
-def test_character_model_is_a_distribution():
-    counts = {n: (k, c) for n, k, c in language._ngram_counts(Counter({"banana": 3, "bandana": 1, "nab": 2}))}
-    model = language.CharacterModel(counts)
-    alphabet = counts[1][0]
-    for context in ("", " ", "an", "ban", "xyz", "naz"):
-        head = np.uint64(sum(ord(c) << 16 * (len(context) - k) for k, c in enumerate(context)))
-        total = model.probability(alphabet | head, np.full(len(alphabet), len(context) + 1)).sum()
-        assert math.isclose(total + model.probability(np.array([head | np.uint64(9)]), np.array([len(context) + 1]))[0], 1, rel_tol=1e-6)
+def kneser_ney(words: dict[str, int]):
+    """Plain version of the character model: the chance of a character after a context, by its definition."""
+    grams = [Counter(), *(Counter() for _ in range(language.ORDER))]
+    for word, times in words.items():
+        text = f" {word} "
+        for end in range(1, len(text)):
+            for n in range(1, min(end + 1, language.ORDER) + 1):
+                grams[n][text[end - n + 1:end + 1]] += times
+    for n in range(1, language.ORDER):
+        before = Counter(g[1:] for g in grams[n + 1])
+        grams[n] = Counter({g: before[g] if g in before and (n == 1 or g[0] != " ") else c if n > 1 else 1 for g, c in grams[n].items()})
+
+    def chance(context: str, char: str) -> float:
+        n = len(context) + 1
+        lower = chance(context[1:], char) if context else 1 / (len(grams[1]) + 1)
+        own = {g[-1]: c for g, c in grams[n].items() if g[:-1] == context}
+        if not own:
+            return lower
+        once, twice = (sum(c == k for c in grams[n].values()) for k in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        total = sum(own.values())
+        return max(own.get(char, 0) - discount, 0) / total + discount * len(own) / total * lower
+
+    return chance
+
+
+def test_character_models_equal_their_definition(spark):
+    texts = {"aa": {"banana": 3, "bandana": 1, "nab": 2, "a": 4}, "bb": {"ｂö": 2, "x": 1}}
+    rows = [(lang, " ".join([w] * n)) for lang, own in texts.items() for w, n in own.items()]
+    models = language.open_models(*language.train(spark.createDataFrame([*rows, (None, "left out")], "lang string, text string")))
+    assert set(models) == set(texts)
+    for lang, words in texts.items():
+        chance = kneser_ney(words)
+        alphabet = sorted({c for w in words for c in w} | {" ", "?"})
+        for context in ("", " ", "an", " b", "ban", "nan", "xyz", "naz", "ｂ", " ｂö"):
+            keys = np.array([sum(ord(c) << 16 * k for k, c in enumerate(reversed(context + char))) for char in alphabet], np.uint64)
+            got = models[lang].probability(keys, np.full(len(keys), len(context) + 1))
+            assert np.allclose(got, [chance(context, char) for char in alphabet])
+            assert math.isclose(sum(got), 1, rel_tol=1e-6)
+
+
+def test_numbers_are_not_letters():
+    assert language.words_of("½ ² Ⅷ ① 12 _ word½word é") == ["word", "word", "é"]
 
 
 def test_languages_of_held_out_documents(docs, empty):
