@@ -8,8 +8,6 @@ training documents rejects those that no model codes well.
 from __future__ import annotations
 
 import re
-import sys
-import unicodedata
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -36,10 +34,15 @@ LEAST_LETTERS = 40
 #: A document is rejected if it takes this many times the bits a letter of the worst 1 in 1,000 of its language.
 REJECT_FACTOR = 1.5
 
-#: Characters such as fractions and Roman numerals, which ``\w`` takes for part of a word though they are numbers.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
+_word_characters = re.compile(r"[^\W\d_]+").findall
 
-words_of = re.compile(rf"[^\W\d_{NUMBERS}]+").findall
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters. ``\w`` also takes fractions, Roman numerals and the like, at which such rare runs are cut again."""
+    words = _word_characters(text)
+    if all(map(str.isalpha, words)):
+        return words
+    return [part for w in words for part in "".join(c if c.isalpha() else " " for c in w).split()]
 
 
 def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
