@@ -38,7 +38,7 @@ _word_characters = re.compile(r"[^\W\d_]+").findall
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters. ``\w`` also takes fractions, Roman numerals and the like, at which such rare runs are cut again."""
+    r"""Runs of letters. ``\w`` also takes fractions, Roman numerals and the like, at which such rare runs are cut again."""
     words = _word_characters(text)
     if all(map(str.isalpha, words)):
         return words
