@@ -4,18 +4,21 @@ Distinct fingerprints are dealt to shards and searched there with vantage-point
 distances to a vantage point are close to 32, so a tree over everything would send most fingerprints down both sides.
 The shards therefore come first: fingerprints that differ in ``r`` bits agree on some ``blocks - r`` of ``blocks`` bit
 blocks, so every linked pair meets in a shard whose members agree on these.
+
+Many variants of one text crowd the same shards. The upper levels of such a shard's tree are built on Spark: it is split by
+distance to a vantage point, with the members near the boundary on both sides, until each part fits a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.common import chunks, documents, stored
@@ -25,6 +28,10 @@ from fareline.llm.components import components
 LEAF = 512
 #: Mean members of a shard above which finer blocks are used.
 SHARD_MEMBERS = 2048
+#: Members that a task searches together. Shards of more are split first.
+SEARCHED = 16_384
+#: Vantage points tried for each split of a shard.
+VANTAGES = 4
 #: Rows that one group of shards brings to a task.
 GROUP_ROWS = 50_000
 
@@ -117,19 +124,63 @@ def _masks(count: int, radius: int) -> list[int]:
     return [sum(c) for c in combinations(parts, blocks - radius)]
 
 
-def links(prints: DataFrame, radius: int) -> DataFrame:
+def _split(crowded: DataFrame, radius: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """One level of the trees of crowded shards (shard, fingerprint): the parts made, and those that need no further split.
+
+    A part lies within a distance of the vantage point or beyond it less ``radius``, so by the triangle inequality each pair
+    within ``radius`` stays together in one of them. A shard that no vantage point separates is dealt to blocks of half the
+    limit, of which every two meet.
+    """
+    points = crowded.groupBy("shard").agg(F.count(F.lit(1)).alias("size"), F.array_distinct(F.array(*(
+        F.min_by("fingerprint", F.xxhash64("fingerprint", F.lit(k))) for k in range(VANTAGES)))).alias("points"))
+    far = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
+    rings = crowded.join(points.select("shard", "size", F.explode("points").alias("vantage")), "shard").groupBy(
+        "shard", "size", "vantage", far.alias("far")).count()
+    # A window holds one count for each of the 65 distances.
+    nearer = Window.partitionBy("shard", "vantage").orderBy("far")
+    inner = F.sum("count").over(nearer.rangeBetween(Window.unboundedPreceding, 0))
+    outer = F.col("size") - F.coalesce(F.sum("count").over(nearer.rangeBetween(Window.unboundedPreceding, -radius)), F.lit(0))
+    cuts = rings.withColumn("larger", F.greatest(inner, outer)).groupBy("shard", "size").agg(
+        F.min(F.struct("larger", "vantage", "far")).alias("cut")).select("shard", "size", "cut.larger", "cut.vantage", F.col("cut.far").alias("edge"))
+    placed = crowded.join(stored(cuts, "vantage-points"), "shard")
+    separable = F.col("larger") <= 0.8 * F.col("size")
+    sides = F.array_compact(F.array(F.when(far <= F.col("edge"), F.lit(0)), F.when(far > F.col("edge") - radius, F.lit(1))))
+    parts = placed.where(separable).select("shard", "fingerprint", F.explode(sides).alias("side")).select(
+        F.xxhash64("shard", "side").alias("shard"), "fingerprint")
+    blocks = F.ceil(2 * F.col("size") / limit)
+    dealt = placed.where(~separable).withColumn("block", F.pmod(F.xxhash64("fingerprint"), blocks)).select(
+        "shard", "fingerprint", "block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")).where("block <> other")
+    return parts, dealt.select(F.xxhash64("shard", F.least("block", "other"), F.greatest("block", "other")).alias("shard"), "fingerprint")
+
+
+def shards(prints: DataFrame, radius: int, limit: int = SEARCHED) -> DataFrame:
+    """Shards of distinct fingerprints: shard, fingerprint. All pairs within ``radius`` bits meet in one.
+
+    A shard has at most ``limit`` members, blocks of inseparable shards about that many.
+    """
+    masks = [m - (1 << 64) if m >> 63 else m for m in _masks(prints.count(), radius)]
+    names = F.array(*(F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(m))) for k, m in enumerate(masks)))
+    rows, done = prints.select(F.explode(names).alias("shard"), "fingerprint"), []
+    while True:
+        crowds = stored(rows.groupBy("shard").count().where(F.col("count") > limit).select("shard"), "crowded-shards")
+        if crowds.isEmpty():
+            return reduce(DataFrame.union, done, rows)
+        done.append(rows.join(crowds, "shard", "left_anti"))
+        parts, dealt = _split(stored(rows.join(crowds, "shard", "left_semi"), "crowded"), radius, limit)
+        rows = stored(parts, "shard-parts")
+        done.append(dealt)
+
+
+def links(prints: DataFrame, radius: int, limit: int = SEARCHED) -> DataFrame:
     """Edges a, b between distinct fingerprints (column fingerprint) that connect all those within ``radius`` bits."""
-    count = prints.count()
-    masks = [m - (1 << 64) if m >> 63 else m for m in _masks(count, radius)]
-    groups = max(1, -(-count * len(masks) // GROUP_ROWS))
-    shards = F.explode(F.array(*(F.struct(F.lit(k).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
-                                 for k, m in enumerate(masks))))
+    members = shards(prints, radius, limit)
+    groups = max(1, -(-members.count() // GROUP_ROWS))
 
     def search(table: pa.Table) -> pa.Table:
-        mask, bits, prints = (table[c].to_numpy() for c in ("mask", "bits", "fingerprint"))
-        order = np.lexsort((prints, bits, mask))
-        mask, bits, prints = mask[order], bits[order], prints[order].view(np.uint64)
-        cuts = np.flatnonzero((mask[1:] != mask[:-1]) | (bits[1:] != bits[:-1])) + 1
+        shard, prints = table["shard"].to_numpy(), table["fingerprint"].to_numpy()
+        order = np.lexsort((prints, shard))
+        shard, prints = shard[order], prints[order].view(np.uint64)
+        cuts = np.flatnonzero(shard[1:] != shard[:-1]) + 1
         found = set()
         for a, b in zip([0, *cuts], [*cuts, len(prints)]):
             if b - a > 1:
@@ -137,9 +188,7 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
         pairs = np.array(sorted(found), np.uint64).reshape(-1, 2).view(np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return (prints.select("fingerprint", shards.alias("shard")).select("fingerprint", "shard.*")
-            .withColumn("_group", F.pmod(F.xxhash64("mask", "bits"), F.lit(groups))).groupBy("_group")
-            .applyInArrow(search, "a long, b long"))
+    return members.withColumn("_group", F.pmod("shard", F.lit(groups))).groupBy("_group").applyInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from fareline.llm import exact, phrases, queries, simhash
@@ -121,6 +122,37 @@ def test_trees_find_every_link():
     assert groups(edges) == groups(near)
 
 
+@pytest.mark.parametrize("flips", [14, 3])
+def test_crowded_shards_are_split_without_losing_links(spark, flips):
+    """Many variants of one fingerprint: far apart, so that vantage points separate them, or all close to it."""
+    rng = random.Random(5)
+    centre, prints = rng.getrandbits(64), {rng.getrandbits(64) for _ in range(300)}
+    for _ in range(2500):
+        variant = centre
+        for bit in rng.sample(range(64), rng.randint(1, flips)):
+            variant ^= 1 << bit
+        prints.add(variant)
+    values = np.array(sorted(prints), np.uint64)
+    table = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint long")
+    limit = 200
+    sizes = [r["count"] for r in simhash.shards(table, 4, limit).groupBy("shard").count().collect()]
+    unsplit = [r["count"] for r in simhash.shards(table, 4, len(values)).groupBy("shard").count().collect()]
+    assert max(unsplit) > 2 * limit and max(sizes) <= 1.3 * limit and len(sizes) > len(unsplit)
+
+    signed = values.view(np.int64).tolist()
+    near = np.bitwise_count(values[:, None] ^ values) <= 4
+    label = np.arange(len(values))
+    while (lower := np.where(near, label, len(values)).min(axis=1)).tolist() != label.tolist():
+        label = lower
+    groups, found = {}, {}
+    for value, low in zip(signed, label.tolist()):
+        groups.setdefault(low, set()).add(value)
+    root = {r.node: r.root for r in components(simhash.links(table, 4, limit)).collect()}
+    for value in signed:
+        found.setdefault(root.get(value, value), set()).add(value)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups.values()))
+
+
 def test_components_of_long_paths(spark):
     path = list(range(0, 60))
     random.Random(1).shuffle(path)
