@@ -3,8 +3,11 @@
 A block names a license when it holds at least ``THRESHOLD`` of a template's distinct words. Blocks are the lines and, for
 statements broken into several lines, all runs of ``RUN`` words. The join finds all such pairs without comparing every
 block with every template: words are ranked by their frequency in the corpus, and a block that holds enough of a template
-must share one of the template's rarest words, its prefix. For lines, the length and the position of the first shared word
-rule out further pairs before the overlap is counted; runs are only formed in texts that hold enough of the template.
+must share one of the template's rarest words, its prefix. The length and the position of the first shared word rule out
+further pairs before the overlap is counted. Runs enter the join in overlapping stretches that hold every run whole; the
+stretches that hold enough of a template are then searched for their best run.
+
+Some statements extend others by a word, such as "sharealike". Where a block holds the extension, only the longer one counts.
 """
 
 from __future__ import annotations
@@ -42,6 +45,10 @@ TEMPLATES = {
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "this work is licensed under a creative commons attribution noderivatives 4 0 international license": "cc-by-nd",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license": "cc-by-nc-sa",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license": "cc-by-nc-nd",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
 }
@@ -85,61 +92,80 @@ class Templates:
     """The templates as ranked word sets, with the part of each that a similar block cannot miss.
 
     A block that shares ``need`` of a template's words misses at most the others, so it holds one of the template's
-    ``len - need + 1`` rarest words.
+    ``len - need + 1`` rarest words. ``own`` are the words that a template adds to one that it extends, without which a block
+    does not name it; ``beyond`` lists, for each template that extends this one, the words that it adds.
     """
 
     def __init__(self, ranks: dict[str, int], threshold: float):
         self.ranks = ranks
-        self.names = {rank: word for word, rank in ranks.items()}
-        self.sets = []
-        for number, (text, label) in enumerate(TEMPLATES.items()):
-            held = sorted(ranks[w] for w in set(text.split()))
-            self.sets.append((number, label, held, math.ceil(threshold * len(held) - 1e-9)))
-        self.prefixes = [(number, rank, place) for number, _, held, need in self.sets
+        held = [{ranks[w] for w in text.split()} for text in TEMPLATES]
+        self.sets = [(number, label, sorted(held[number]), math.ceil(threshold * len(held[number]) - 1e-9),
+                      sorted({w for other in held if other < held[number] for w in held[number] - other}),
+                      [sorted(other - held[number]) for other in held if other > held[number]])
+                     for number, label in enumerate(TEMPLATES.values())]
+        self.prefixes = [(number, rank, place) for number, _, held, need, *_ in self.sets
                          for place, rank in enumerate(held[:len(held) - need + 1])]
         rare = {rank for _, rank, _ in self.prefixes}
         self.rare_words = sorted(w for w, r in ranks.items() if r in rare)
 
 
-def similar_blocks(docs: DataFrame, templates: Templates) -> DataFrame:
-    """Every line of ``docs`` (row, text) that holds enough of a template: row, label, containment."""
-    spark = docs.sparkSession
+def _ranked(words: Column, templates: Templates) -> Column:
+    """The ranks of the words, in their order; NULL for a word of no template."""
+    number = F.create_map(*(F.lit(x) for pair in templates.ranks.items() for x in pair))
+    return F.transform(words, lambda w: F.try_element_at(number, w))
+
+
+def similar_blocks(blocks: DataFrame, templates: Templates) -> DataFrame:
+    """Set-similarity join of blocks (row, held: sorted distinct ranks, and any others) with the templates.
+
+    One row for each block and template of which it holds enough: the columns of the block and of the template, and overlap.
+    """
+    spark = blocks.sparkSession
     # The templates are constants of this module, so both tables are tiny.
     prefixes = spark.createDataFrame(templates.prefixes, "template int, rank int, place int")
-    sets = spark.createDataFrame(templates.sets, "template int, label string, ranks array<int>, need int")
-    number = F.create_map(*(F.lit(x) for pair in templates.ranks.items() for x in pair))
-    lines = docs.select("row", F.explode(F.split("text", "\n")).alias("block")).where(
-        _holds_any(F.lower("block"), [[w] for w in templates.rare_words]))
-    ranks = F.transform(F.array_distinct(_words(F.col("block"))), lambda w: F.try_element_at(number, w))
-    blocks = lines.select("row", F.array_sort(F.filter(ranks, lambda r: r.isNotNull())).alias("held"))
-    pairs = (blocks.select("row", "held", F.posexplode("held").alias("at", "rank"))
+    sets = spark.createDataFrame(
+        templates.sets, "template int, label string, ranks array<int>, need int, own array<int>, beyond array<array<int>>")
+    pairs = (blocks.select("*", F.posexplode("held").alias("at", "rank"))
              .join(F.broadcast(prefixes), "rank").join(F.broadcast(sets), "template"))
     # From a shared word on, both sides must have enough words left: that is the filter by length and by position.
     # It may drop a pair at a later shared word, but never at the first.
     left = F.least(F.size("held") - F.col("at"), F.size("ranks") - F.col("place"))
-    overlap = F.size(F.array_intersect("held", "ranks"))
-    return pairs.where(left >= F.col("need")).where(overlap >= F.col("need")).select(
-        "row", "label", (overlap / F.size("ranks")).alias("containment"))
+    first = F.element_at(F.array_intersect("held", "ranks"), 1) == F.col("rank")
+    return pairs.where(left >= F.col("need")).where(first).withColumn(
+        "overlap", F.size(F.array_intersect("held", "ranks"))).where("overlap >= need").drop("at", "rank", "place")
 
 
-def similar_runs(docs: DataFrame, templates: Templates) -> DataFrame:
-    """The best of all runs of ``RUN`` words of each text of ``docs`` (row, text), for every template of which it holds
-    enough: row, label, containment. Runs do not end with a line.
-    """
-    kinds = F.array(*(F.struct(F.lit(label).alias("label"), F.array(*(F.lit(templates.names[r]) for r in ranks)).alias("names"),
-                               F.lit(need).alias("need")) for _, label, ranks, need in templates.sets))
-    held = F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, sorted(templates.ranks))))
-    likely = F.flatten(F.transform(F.array(held), lambda held: F.filter(
-        kinds, lambda t: F.size(F.array_intersect(held, t["names"])) >= t["need"])))
-    pairs = docs.select("row", "text", F.explode(likely).alias("template")).select("row", "text", "template.*")
+def _names(held: Column) -> Column:
+    """Whether a block that holds these ranks names the template rather than one that it extends or that extends it."""
+    return (F.size(F.array_except("own", held)) == 0) & ~F.exists("beyond", lambda more: F.size(F.array_except(more, held)) == 0)
+
 
-    def best(words: Column) -> Column:
-        # A run that begins with another word holds no more than the one that begins with its first word of the template.
-        starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.array_contains("names", F.element_at(words, i)))
-        return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice(words, i, RUN), F.col("names")))))
+def similar_lines(docs: DataFrame, templates: Templates) -> DataFrame:
+    """Every line of ``docs`` (row, text) that names a license: row, label, containment."""
+    lines = docs.select("row", F.explode(F.split("text", "\n")).alias("block")).where(
+        _holds_any(F.lower("block"), [[w] for w in templates.rare_words]))
+    blocks = lines.select("row", F.array_sort(F.array_compact(_ranked(F.array_distinct(_words(F.col("block"))), templates))).alias("held"))
+    return similar_blocks(blocks, templates).where(_names(F.col("held"))).select(
+        "row", "label", (F.col("overlap") / F.size("ranks")).alias("containment"))
 
-    return pairs.select("row", "label", "names", "need", F.explode(F.transform(F.array(_words(F.col("text"))), best)).alias("overlap")).where(
-        "overlap >= need").select("row", "label", (F.col("overlap") / F.size("names")).alias("containment"))
+
+def similar_runs(docs: DataFrame, templates: Templates) -> DataFrame:
+    """Every stretch of ``docs`` (row, text) with a run of ``RUN`` words that names a license: row, label, containment of the best.
+
+    Runs do not end with a line. Each lies whole in one of the stretches of twice its length that begin every ``RUN`` words.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - RUN), F.lit(RUN))
+    stretches = (docs.select("row", F.explode(F.array(_words(F.col("text")))).alias("words"))
+                 .select("row", F.explode(F.transform(starts, lambda i: F.slice("words", i, 2 * RUN))).alias("words"))
+                 .where(F.arrays_overlap("words", F.array(*map(F.lit, templates.rare_words))))
+                 .select("row", _ranked(F.col("words"), templates).alias("words"))
+                 .withColumn("held", F.array_sort(F.array_distinct(F.array_compact("words")))))
+    # A run that begins with another word holds no more than the one that begins with its first word of the template.
+    begins = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.array_contains("ranks", F.element_at("words", i)))
+    runs = F.filter(F.transform(begins, lambda i: F.slice("words", i, RUN)), _names)
+    best = F.array_max(F.transform(runs, lambda run: F.size(F.array_intersect(run, F.col("ranks")))))
+    return similar_blocks(stretches, templates).withColumn("overlap", best).where("overlap >= need").select(
+        "row", "label", (F.col("overlap") / F.size("ranks")).alias("containment"))
 
 
 def notices(docs: DataFrame) -> DataFrame:
@@ -170,7 +196,7 @@ def scan(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id",
     base = found.select("row", F.inline("hits")).select("row", "label", F.explode("starts").alias("start")).groupBy("row").agg(
         F.count(F.lit(1)).alias("n_base"), F.min("start").cast("long").alias("first_word"), F.max("start").cast("long").alias("last_word"),
         F.collect_set("label").alias("base"))
-    similar = similar_blocks(candidates, templates).union(similar_runs(candidates, templates)).union(notices(candidates)).groupBy("row").agg(
+    similar = similar_lines(candidates, templates).union(similar_runs(candidates, templates)).union(notices(candidates)).groupBy("row").agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
     none = F.array().cast("array<string>")
     return rows.drop("text").join(base, "row", "left").join(similar, "row", "left").select(

@@ -220,17 +220,38 @@ def test_license_statements_over_several_lines(spark):
         texts.append("before " * rng.randint(0, 30) + "".join(v + rng.choice("  \n") for v in w) + "after " * rng.randint(0, 30))
     got = {r.doc_id: r for r in licenses.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
     assert [(got[k].labels, got[k].score) for k in range(len(WRAPPED))] == [(label, 1.0) for label in WRAPPED]
+    sets = [(set(t.split()), label) for t, label in licenses.TEMPLATES.items()]
     for doc_id, text in enumerate(texts):
         w = re.findall("[a-z0-9]+", text.lower())
         blocks = [set(re.findall("[a-z0-9]+", line.lower())) for line in text.split("\n")] + [set(w[i:i + licenses.RUN]) for i in range(len(w))]
-        shares = [(max(len(b & set(t.split())) for b in blocks) / len(set(t.split())), label) for t, label in licenses.TEMPLATES.items()]
-        enough = [s for s in shares if s[0] >= licenses.THRESHOLD - 1e-9]
+        enough = [(len(b & t) / len(t), label) for b in blocks for t, label in sets
+                  if len(b & t) / len(t) >= licenses.THRESHOLD - 1e-9 and all(t - o <= b for o, _ in sets if o < t)
+                  and not any(o - t <= b for o, _ in sets if o > t)]
         enough += [(1.0, label) for notice, label in licenses.NOTICES.items() if f" {notice} " in f" {' '.join(w)} "]
         r = got[doc_id]
         assert set(r.labels.split(",")) - {""} == {label for _, label in enough} | set(r.base_labels.split(",")) - {""}
         assert math.isclose(r.score, 1.0 if r.n_base else max(enough, default=(0.0,))[0])
 
 
+#: Statements as they stand in published works, with the one license that each names.
+CREATIVE_COMMONS = [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
+    ("This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0\nInternational License.", "cc-by-sa"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "cc-by-nc"),
+    ("This work is licensed under a\nCreative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "cc-by-nc-sa"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", "cc-by-nc-nd"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "cc-by-nd"),
+    ("This work is shared by its attribution to an international commons.", "")]
+
+
+def test_related_licenses_are_told_apart(spark):
+    long = "word " * 3000 + CREATIVE_COMMONS[2][0] + " word" * 3000
+    texts = [*(t for t, _ in CREATIVE_COMMONS), CREATIVE_COMMONS[0][0] + "\n" + CREATIVE_COMMONS[1][0], long]
+    got = {r.doc_id: r.labels for r in licenses.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert [got[k] for k in range(len(texts))] == [*(label for _, label in CREATIVE_COMMONS), "cc-by,cc-by-sa", "cc-by-sa"]
+
+
 def test_short_license_notices(spark):
     texts = ["Text.\nAll rights reserved.", "ALL RIGHTS\n * RESERVED", "overall rights reserved", "all rights reservedé", "all the rights reserved"]
     got = {r.doc_id: r for r in licenses.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
