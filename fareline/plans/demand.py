@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.timecols import ts_ntz
 from fareline.operators import clean, demand
+from fareline.operators.pairing import close_pairs
 from fareline.plans.cleaning import CLEAN_TRIPS_CTE, cleaned
-from fareline.sources.feeds import FEEDS, read_feed
+from fareline.sources.feeds import FEEDS, read_feed, read_zones
 
 #: White space around a text, Unicode's included; Spark and DuckDB read the pattern alike.
 OUTER_BLANKS = r"^[\s\x0B\x1C-\x1F\x{85}\p{Z}]+|[\s\x0B\x1C-\x1F\x{85}\p{Z}]+\z"
@@ -116,6 +118,23 @@ def plausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         "service", "trip_id", "duration_min", "speed_mph", "trip_distance", "total_amount", "cost_per_mile")
 
 
+def shared_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of taxi trips between the same two zones, started within five minutes, that could have shared one taxi.
+
+    As many pairs as possible, with the least waiting in all. Only plausible trips between known zones count, each trip once.
+    """
+    taxis = cleaned(spark, data_dir).where(F.col("service").isin("yellow", "green"))
+    trips = demand.plausible(demand.with_trip_metrics(taxis)).groupBy("service", "trip_id").agg(
+        F.min(F.struct("pickup_ts", "pu_id", "do_id")).alias("trip")).select("service", "trip_id", "trip.*")
+    zones = read_zones(spark, data_dir).select("LocationID")
+    known = trips.join(zones, trips["pu_id"] == zones["LocationID"], "left_semi").join(zones, trips["do_id"] == zones["LocationID"], "left_semi")
+    rows = known.select("service", "pu_id", "do_id", F.col("trip_id").alias("id"), F.date_trunc("HOUR", "pickup_ts").alias("hour"),
+                        F.timestamp_diff("MICROSECOND", ts_ntz("1970-01-01 00:00:00"), F.col("pickup_ts")).alias("at"))
+    return close_pairs(rows, ["service", "pu_id", "do_id"], 300_000_000).select(
+        "service", "pu_id", "do_id", F.col("first_id").alias("first_trip_id"), F.col("second_id").alias("second_trip_id"),
+        (F.col("wait") / 1_000_000).alias("wait_s"))
+
+
 def period_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed, duration and cost per mile of plausible trips by time period and service."""
     rows = demand.plausible(demand.with_trip_metrics(cleaned(spark, data_dir)))
