@@ -247,6 +247,13 @@ FROM clean_trips c JOIN z ON c.pu_id = z.LocationID
 UNION ALL
 SELECT 'dropoff', c.service, c.trip_id, z.LocationID, z.zone, z.borough FROM clean_trips c JOIN z ON c.do_id = z.LocationID"""
 
+AVG_HOURLY_TRAFFIC_SQL = f"""WITH {CLEAN_TRIPS_CTE},
+days AS (SELECT service, count(DISTINCT pickup_ts::DATE) AS days FROM clean_trips GROUP BY service)
+SELECT service, hour(pickup_ts)::INT AS hour, pu_id, count(*) AS total_trips, count(*) / any_value(days) AS avg_per_day
+FROM clean_trips JOIN days USING (service)
+WHERE service IN ('yellow', 'green') AND pu_id IN (SELECT LocationID FROM taxi_zones)
+GROUP BY service, hour(pickup_ts), pu_id"""
+
 KEY_COVERAGE_SQL = f"""WITH {CLEAN_TRIPS_CTE},
 z AS (SELECT DISTINCT LocationID FROM taxi_zones)
 SELECT service, count(DISTINCT do_id) AS distinct_do,
