@@ -119,6 +119,28 @@ def test_nearest_matches_brute_force(spark):
         assert math.isclose(got[(rid, cat)][1], best[0], rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_dense_districts_are_searched_in_small_cells(spark):
+    rnd = random.Random(8)
+    # A crowded block beside open country, places far apart, places on one spot, and one across the date line.
+    pois = [(f"d{i:04d}", "food", 40.75 + rnd.random() * 1e-3, -74 + rnd.random() * 1e-3) for i in range(3000)]
+    pois += [(f"s{i:03d}", "food", -80 + rnd.random() * 160, -180 + rnd.random() * 360) for i in range(100)]
+    pois += [(f"c{i:03d}", "food", 40.7, -74.01) for i in range(200)] + [("east", "food", 10.0, 179.9)]
+    points = [(40.75 + rnd.random() * 1e-3, -74 + rnd.random() * 1e-3) for _ in range(150)]
+    points += [(40.7 + rnd.random() * 0.1, -74.05 + rnd.random() * 0.1) for _ in range(80)]
+    points += [(-85 + rnd.random() * 170, -180 + rnd.random() * 360) for _ in range(60)] + [(10.0, -179.9), (90.0, 0.0), (40.7, -74.01)]
+    places = spark.createDataFrame(pois, "osm_id string, category string, lat double, lon double")
+    queries = spark.createDataFrame([(i, "food", *p) for i, p in enumerate(points)] + [(-1, "food", None, 1.0), (-2, "none", 1.0, 1.0)],
+                                    "request_id int, category string, q_lat double, q_lon double")
+    got = {r.request_id: r for r in nearest.nearest_by_category(queries, places).collect()}
+    assert set(got) == set(range(len(points)))
+    for i, (lat, lon) in enumerate(points):
+        km, name = min((_hav(lat, lon, p[2], p[3]), p[0]) for p in pois)
+        assert got[i].osm_id == name and math.isclose(got[i].distance_km, km, rel_tol=1e-9, abs_tol=1e-6)
+    pairs = nearest.candidates(queries.where("request_id BETWEEN 0 AND 149"), places, cell_places=16).count()
+    assert pairs < 150 * 16 * 5  # of 150 * 3,000 in the block
+    assert nearest.nearest_by_category(queries, places.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("parts", [1, 3, 8])
 def test_positions_within_matches_sort(spark, parts):
     rnd = random.Random(parts)
