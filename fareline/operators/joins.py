@@ -16,7 +16,8 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged (shuffle join).
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the side is large.
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the side is large. A side that takes work to
+    compute should be a checkpoint or a stored table, or that work is done twice.
     """
     n = df.limit(max_rows + 1).count()
     if n <= max_rows:

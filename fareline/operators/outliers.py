@@ -31,31 +31,38 @@ def iqr_bounds(trips_with_duration: DataFrame, k: float = 1.5) -> DataFrame:
     return q.withColumn("upper", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
 
 
-def detect_outliers(trips_with_duration: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Trip rows strictly above a bound, one row per trip row and outlier type (single scan).
+def _outlier_types(trips_with_duration: DataFrame, bounds: DataFrame, how: str) -> DataFrame:
+    """Add ``_types``, the labels of the bounds that a trip lies strictly above.
 
     The bounds are broadcast unchecked: there is one row per service.
     """
     wide = bounds.groupBy("service").pivot("metric", list(OUTLIER_LABELS)).agg(F.first("upper"))
     joined = trips_with_duration.join(F.broadcast(wide.select(
-        "service", *[F.col(m).alias(f"_ub_{m}") for m in OUTLIER_LABELS])), "service")
-    hits = F.filter(F.array(*[
+        "service", *[F.col(m).alias(f"_ub_{m}") for m in OUTLIER_LABELS])), "service", how)
+    return joined.withColumn("_types", F.filter(F.array(*[
         F.when(F.col(m) > F.col(f"_ub_{m}"), F.lit(label)) for m, label in OUTLIER_LABELS.items()
-    ]), lambda x: x.isNotNull())
+    ]), lambda x: x.isNotNull())).drop(*[f"_ub_{m}" for m in OUTLIER_LABELS])
+
+
+def detect_outliers(trips_with_duration: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Trip rows strictly above a bound, one row per trip row and outlier type (single scan)."""
     return (
-        joined.withColumn("anomaly_type", F.explode(hits))
-        .drop(*[f"_ub_{m}" for m in OUTLIER_LABELS])
+        _outlier_types(trips_with_duration, bounds, "inner")
+        .withColumn("anomaly_type", F.explode("_types"))
+        .drop("_types")
         .withColumn("hour", F.hour("pickup_ts"))
         .withColumn("weekday_name", timecols.weekday_name(F.col("pickup_ts")))
         .withColumn("trip_date", F.to_date("pickup_ts"))
     )
 
 
-def flag_outliers(trips: DataFrame, outliers: DataFrame) -> DataFrame:
-    """is_anomaly = 1 when the (service, trip_id) has any outlier row, else 0."""
-    ids = outliers.select("service", "trip_id").distinct().withColumn("_hit", F.lit(1))
-    return trips.join(ids, ["service", "trip_id"], "left").withColumn(
-        "is_anomaly", F.coalesce(F.col("_hit"), F.lit(0))).drop("_hit")
+def flag_outliers(trips_with_duration: DataFrame, bounds: DataFrame) -> DataFrame:
+    """is_anomaly = 1 when the trip lies above any bound of its service, else 0.
+
+    Each row is judged by itself, without a shuffle. Copies of a trip have equal values, so they get the same flag.
+    """
+    return _outlier_types(trips_with_duration, bounds, "left").withColumn(
+        "is_anomaly", (F.size("_types") > 0).cast("int")).drop("_types")
 
 
 def exclude_outliers(trips: DataFrame, outliers: DataFrame, mode: str = "separate") -> DataFrame:

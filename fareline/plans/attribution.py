@@ -14,7 +14,7 @@ from fareline.operators import models as mx
 from fareline.operators import outliers as ox
 from fareline.operators import weather as wx
 from fareline.plans.cleaning import cleaned
-from fareline.plans.outliers import outlier_rows
+from fareline.plans.outliers import with_duration
 from fareline.plans.spatial import dominant
 from fareline.plans.weather import plausible_weather_rows, weather_hours
 from fareline.sources.feeds import SERVICES
@@ -36,8 +36,8 @@ def tip_by_destination_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_rows(spark: SparkSession, data_dir: str, service: str = "green") -> DataFrame:
     """Trips of one service with their weather, outlier flag, time period and zone categories."""
-    trips = cleaned(spark, data_dir).where(F.col("service") == service)
-    flagged = ox.flag_outliers(trips, outlier_rows(spark, data_dir, trips))
+    trips = with_duration(cleaned(spark, data_dir).where(F.col("service") == service))
+    flagged = ox.flag_outliers(trips, ox.iqr_bounds(trips))
     merged = wx.join_weather(flagged, weather_hours(spark, data_dir), columns=("conditions",))
     rows = spatial.attach_categories(merged, dominant(spark, data_dir))
     return rows.select(

@@ -50,8 +50,8 @@ def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned trip row with is_anomaly 0/1."""
-    trips = cleaned(spark, data_dir)
-    return ox.flag_outliers(trips, outlier_rows(spark, data_dir, trips)).select("service", "trip_id", "is_anomaly")
+    trips = with_duration(cleaned(spark, data_dir))
+    return ox.flag_outliers(trips, ox.iqr_bounds(trips)).select("service", "trip_id", "is_anomaly")
 
 
 def exclude_outliers(spark: SparkSession, data_dir: str, mode: str = "separate") -> DataFrame:

@@ -94,6 +94,22 @@ def test_points_in_zones_counts_once_per_id_and_skips_outside(spark):
     assert got == [("a", 5), ("b", 5), ("c", 5), ("c", 6)]
 
 
+@pytest.mark.parametrize("cell_ft", [300.0, 1000.0, 7000.0])
+def test_covered_cells_give_the_same_zones_as_the_rings(spark, cell_ft):
+    rnd = random.Random(int(cell_ft))
+    star = [(4000 * (1 + 0.6 * (k % 2)) * math.cos(k * math.pi / 9), 4000 * (1 + 0.6 * (k % 2)) * math.sin(k * math.pi / 9)) for k in range(18)]
+    ring = [{"x": 995000 + x, "y": 205000 + y} for x, y in [*star, star[0]]]
+    zones = [(1, 5, [ring, square(994000, 204000, 996000, 206000)]), (2, 6, [square(990000, 200000, 996000, 206000)]), (3, 6, [l_shape(992000, 203000)])]
+    zdf = spark.createDataFrame(zones, f"objectid int, LocationID int, rings {RINGS}")
+    lon, lat = geo.ft_to_lonlat(F.col("x"), F.col("y"))
+    spots = spark.createDataFrame([(f"p{i}", 985000 + rnd.random() * 20000, 195000 + rnd.random() * 20000) for i in range(2000)], "osm_id string, x double, y double")
+    points = spots.select("osm_id", lon.alias("longitude"), lat.alias("latitude"))
+    got = {(r.osm_id, r.LocationID) for r in spatial.points_in_zones(points, zdf, cell_ft=cell_ft).collect()}
+    assert got == {(p.osm_id, z[1]) for p in spots.collect() for z in zones if _inside_brute(p.x, p.y, z[2])}
+    whole = spatial.zone_cells(zdf, cell_ft).where("whole").count()
+    assert (whole > 0) == (cell_ft < 7000)
+
+
 def _hav(lat1, lon1, lat2, lon2):
     p1, p2 = math.radians(lat1), math.radians(lat2)
     a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
