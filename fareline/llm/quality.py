@@ -7,6 +7,7 @@ are content.
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from collections.abc import Iterator
 
@@ -112,25 +113,45 @@ class LineField:
         return np.array(path[::-1])
 
 
-def fit_field(sequences: list[tuple[np.ndarray, int]], steps: int = 150, rate: float = 0.3, decay: float = 1e-3) -> LineField:
-    """Fit the field to (features, label of all lines) by gradient ascent on the mean log-likelihood of a line."""
+def splice(sequences: list[tuple[np.ndarray, int]], seed: int = 1) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(features, label of each line) of all documents, and of as many mixtures of two documents.
+
+    A mixture is a document with a run of lines from one of the other label put in, every second time a single line. Whole
+    documents never change their label from line to line; mixtures show the field how that looks.
+    """
+    whole = [(f, np.full(len(f), g)) for f, g in sequences if len(f)]
+    others = [[f for f, g in sequences if len(f) and g != label] for label in (BOILERPLATE, CONTENT)]
+    rng, mixed = random.Random(seed), []
+    for features, labels in whole:
+        if donors := others[labels[0]]:
+            donor = rng.choice(donors)
+            size = 1 if rng.random() < 0.5 else rng.randint(1, min(len(donor), len(features)))
+            first, at = rng.randint(0, len(donor) - size), rng.randint(0, len(features))
+            mixed.append((np.concatenate([features[:at], donor[first:first + size], features[at:]]),
+                          np.concatenate([labels[:at], np.full(size, 1 - labels[0]), labels[at:]])))
+    return whole + mixed
+
+
+def fit_field(sequences: list[tuple[np.ndarray, np.ndarray]], steps: int = 150, rate: float = 0.3, decay: float = 1e-3) -> LineField:
+    """Fit the field to (features, label of each line) by gradient ascent on the mean log-likelihood of a line."""
     sequences = sorted((s for s in sequences if len(s[0])), key=lambda s: -len(s[0]))
     weights, moves = np.zeros((FEATURES, 2)), np.zeros((2, 2))
     if not sequences:
         weights[0, CONTENT] = 1.0
         return LineField(weights, moves)
-    lengths, gold = np.array([len(f) for f, _ in sequences]), np.array([g for _, g in sequences])
+    lengths, gold = np.array([len(f) for f, _ in sequences]), [g for _, g in sequences]
     # Lines are held place by place: all first lines, then all second ones. Longer documents come first, so the documents
     # that reach a place are always the first few.
     active = [int(np.count_nonzero(lengths > t)) for t in range(lengths[0])]
     places = np.cumsum([0, *active])
     lines = np.concatenate([np.stack([f[t] for f, _ in sequences[:n]]) for t, n in enumerate(active)])
     # Both labels weigh the same, however many lines each has.
-    share = np.bincount(gold, lengths, minlength=2)
-    cost = len(lines) / (2 * share[gold])
-    line_cost, line_gold = (np.concatenate([x[:n] for n in active]) for x in (cost, gold))
+    share = np.bincount(np.concatenate(gold), minlength=2)
+    cost = np.array([(len(lines) / (2 * share[g])).mean() for g in gold])
+    line_gold = np.concatenate([[g[t] for g in gold[:n]] for t, n in enumerate(active)])
+    line_cost = np.concatenate([cost[:n] for n in active])
     wanted_w = lines.T @ (np.eye(2)[line_gold] * line_cost[:, None])
-    wanted_m = np.diag(np.bincount(gold, (lengths - 1) * cost, minlength=2))
+    wanted_m = sum(c * np.bincount(2 * g[:-1] + g[1:], minlength=4) for c, g in zip(cost, gold)).reshape(2, 2)
     speed = [np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)]
     for _ in range(steps):
         emit, jump = np.exp(np.clip(lines @ weights, -30, 30)), np.exp(moves)
@@ -159,7 +180,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, most_lines: in
     """Fit the field on about ``sample`` labelled documents of at most ``most_lines`` lines, chosen by a hash of the id.
 
     ``labels`` has doc_id and quality (0 or 1). A line's label is taken from its document: lines of good documents are
-    content, those of bad ones boilerplate. Only the features of the sample's lines reach the driver.
+    content, those of bad ones boilerplate; mixtures of documents are added (see :func:`splice`). Only the features of the sample's lines reach the driver.
     """
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").alias("quality"))
     share = min(1.0, sample / max(1, known.count()))
@@ -172,7 +193,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, most_lines: in
                 [r.astype("<f4").tobytes() if len(r) <= most_lines else b"" for r in rows], pa.binary())], ["quality", "lines"])
 
     rows = docs.join(bounded_broadcast(chosen), "doc_id").mapInArrow(features, "quality int, lines binary").collect()
-    return fit_field([(np.frombuffer(r.lines, "<f4").reshape(-1, FEATURES).astype(float), int(r.quality > 0)) for r in rows])
+    rows.sort(key=lambda r: (r.quality, bytes(r.lines)))
+    return fit_field(splice([(np.frombuffer(r.lines, "<f4").reshape(-1, FEATURES).astype(float), int(r.quality > 0)) for r in rows]))
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", content_share: float = CONTENT_SHARE) -> DataFrame:

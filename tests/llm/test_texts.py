@@ -282,7 +282,7 @@ def test_line_field_learns_runs_and_decodes_the_best_path():
     for k in range(200):
         features = np.zeros((rng.integers(1, 9), quality.FEATURES))
         features[:, 0], features[:, 1] = 1, (k % 2) * 0.4 + rng.random(len(features)) * 0.6
-        sequences.append((features, k % 2))
+        sequences.append((features, np.full(len(features), k % 2)))
     field = quality.fit_field(sequences)
     assert np.mean([(field.labels(f) == g).mean() for f, g in sequences]) > 0.85
     for features, _ in sequences[:40]:
@@ -293,6 +293,28 @@ def test_line_field_learns_runs_and_decodes_the_best_path():
         assert math.isclose(score(list(field.labels(features))), max(map(score, paths)), abs_tol=1e-9)
 
 
+def test_single_boilerplate_lines_inside_content_are_found():
+    # Made-up lines: sentences, and the menus and banners of a web page.
+    rng = random.Random(6)
+    words_ = "river stone under light walked slowly market letter morning garden answer window".split()
+
+    def sentence():
+        return (" ".join(rng.choices(words_, k=rng.randint(8, 20))).capitalize() + ".").encode()
+
+    def banner():
+        return " | ".join(rng.choices(["HOME", "LOGIN", "CART", "SHARE", "NEXT >>", "$$$"], k=rng.randint(3, 6))).encode()
+
+    def rows_of(lines):
+        return quality.document_lines(b"\n".join(lines))[0]
+
+    known = [(rows_of([(sentence if k % 2 else banner)() for _ in range(rng.randint(3, 12))]), k % 2) for k in range(200)]
+    field = quality.fit_field(quality.splice(known))
+    for _ in range(100):
+        kinds = [1] * rng.randint(4, 12)
+        kinds[rng.randrange(len(kinds))] = 0
+        assert list(field.labels(rows_of([(sentence if k else banner)() for k in kinds]))) == kinds
+
+
 def kneser_ney(words: dict[str, int]):
     """Plain version of the character model: the chance of a character after a context, by its definition."""
     grams = [Counter(), *(Counter() for _ in range(language.ORDER))]
