@@ -116,6 +116,19 @@ def _hav(lat1, lon1, lat2, lon2):
     return 2 * 6371 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
 
 
+def test_distance_between_zones_fills_gaps_with_the_service_mean(spark):
+    spots = {1: (-74.0, 40.7), 2: (-73.9, 40.8), 3: (-73.78, 40.64)}
+    centroids = spark.createDataFrame([(k, *v) for k, v in spots.items()], "LocationID int, lon double, lat double")
+    trips = [("green", 1, 1, 2), ("green", 2, 2, 3), ("green", 3, 1, 99), ("green", 4, None, 2), ("fhv", 5, 99, 1), ("yellow", 6, 3, 3)]
+    got = {r.trip_id: r for r in spatial.od_distance(spark.createDataFrame(trips, "service string, trip_id int, pu_id int, do_id int"), centroids).collect()}
+    km = {t: _hav(*spots[a][::-1], *spots[b][::-1]) if a in spots and b in spots else None for _, t, a, b in trips}
+    filled = {**km, 3: (km[1] + km[2]) / 2, 4: (km[1] + km[2]) / 2, 5: 0.0}
+    assert len(got) == len(trips)
+    for t, r in got.items():
+        assert (r.approx_km is None) == (km[t] is None) and math.isclose(r.approx_km_filled, filled[t], abs_tol=1e-9)
+        assert km[t] is None or math.isclose(r.approx_km, km[t], abs_tol=1e-9)
+
+
 def test_nearest_matches_brute_force(spark):
     rnd = random.Random(5)
     pois = [(f"p{i:03d}", rnd.choice(["food", "shopping"]), 40.6 + rnd.random() * 0.3, -74.1 + rnd.random() * 0.3)
