@@ -170,6 +170,26 @@ def test_dense_districts_are_searched_in_small_cells(spark):
     assert nearest.nearest_by_category(queries, places.limit(0)).count() == 0
 
 
+def test_points_are_not_shuffled_at_each_level_of_cells(spark, capsys):
+    rnd = random.Random(4)
+    places = spark.createDataFrame([(f"p{i}", "food", 40.7 + rnd.random() ** 9, -74 + rnd.random() ** 9) for i in range(1500)],
+                                   "osm_id string, category string, lat double, lon double")
+    points = spark.createDataFrame([("food", 40.7 + i / 50, -74 + i / 50) for i in range(50)], "category string, q_lat double, q_lon double")
+
+    def shuffles(cell_places: int) -> int:
+        nearest.candidates(points, places, cell_places).explain()
+        return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with an index too large for Spark to copy it unasked
+    try:
+        levels = [nearest.cell_index(places, n).agg(F.max("level")).first()[0] for n in (4, 400)]
+        assert levels[0] > levels[1] + 1
+        assert shuffles(4) == shuffles(400)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.mark.parametrize("parts", [1, 3, 8])
 def test_positions_within_matches_sort(spark, parts):
     rnd = random.Random(parts)
