@@ -9,9 +9,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from fareline.operators import features as fx
 from fareline.operators import models as mx
 from fareline.operators import trees
 from fareline.plans import models
+from fareline.plans.cleaning import cleaned
+from fareline.plans.outliers import outlier_rows
+from fareline.plans.spatial import centroids, dominant
+from fareline.plans.weather import weather_hours
 
 
 @pytest.fixture(autouse=True)
@@ -21,6 +26,13 @@ def small_ensembles(monkeypatch):
     monkeypatch.setattr(mx, "BOOSTED_CLASSIFICATION", mx.TreeParams(8, 3, 0.3))
 
 
+def test_outliers_are_searched_once_for_the_shared_rows(spark, small_dir):
+    green = cleaned(spark, small_dir).where(F.col("service") == "green")
+    rows = fx.base_rows(green, outlier_rows(spark, small_dir, green), weather_hours(spark, small_dir), dominant(spark, small_dir), centroids(spark, small_dir))
+    assert rows.count() > 0
+    assert not [f for f in rows.inputFiles() if "green_trips" in f]
+
+
 def test_split_is_repeatable_and_about_a_fifth(spark, small_dir):
     a = models.ml_split(spark, small_dir).toPandas().sort_values("trip_id")
     b = models.ml_split(spark, small_dir).toPandas().sort_values("trip_id")
